@@ -54,3 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
     return path.rstrip("/")
+
+
+def materialize(df, name: str):
+    """Write ``df`` to a fresh folder under the shared folder and read it back.
+
+    Used to cut a long lineage that several later steps read: the result is
+    computed once, survives lost executors, and is never a machine-local path.
+    """
+    import uuid
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/work/{name}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
