@@ -34,7 +34,8 @@ def build_session(master: str | None = None, app_name: str = "homesift",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    conf = {**REQUIRED_CONF, **RECOMMENDED_CONF, "spark.ui.enabled": "false"}
+    conf = {**REQUIRED_CONF, **RECOMMENDED_CONF, "spark.ui.enabled": "false",
+            "spark.driver.memory": "8g"}
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
