@@ -10,25 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from homesift.session import materialize
+
 
 def with_global_row_number(df: DataFrame, order: list, name: str = "row_no") -> DataFrame:
-    """Add the 1-based position of each row in a total order.
+    """Add the 1-based position of each row in the order given.
 
-    The rows are range-partitioned and sorted by ``order`` (which must be a
-    total order, e.g. end in a unique key). Each partition's row count is
-    aggregated into a table with one row per partition, whose running sum
-    gives each partition's offset. Only that small table is ranked in one place.
+    The sorted rows are written once, each with the number of its partition
+    and its place in it, so that the counts and the rows come from the same
+    sort. A running sum over one count per partition gives the offsets; only
+    that small table is ranked in one place. Rows that are equal in ``order``
+    get different numbers, in any order among themselves.
     """
-    sorted_df = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()) \
-        .withColumn("__mid", F.monotonically_increasing_id())
-    counts = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
-    offsets = counts.withColumn(
-        "__offset", F.coalesce(F.sum("__n").over(
-            Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    # One row per partition of the sorted data: bounded by the partition count.
-    numbered = sorted_df.join(F.broadcast(offsets.select("__pid", "__offset", "__first")), "__pid")
-    return numbered.withColumn(name, F.col("__offset") + F.col("__mid") - F.col("__first") + 1) \
-        .drop("__pid", "__mid", "__offset", "__first")
+    placed = materialize(df.orderBy(*order).withColumn("__at", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("__at", 33)  # the upper bits of the id are the partition, the rest counts its rows
+    counts = placed.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    # One row for each partition of the sort, so its size is bounded.
+    return placed.withColumn("__part", part).join(F.broadcast(offsets), "__part") \
+        .withColumn(name, F.col("__offset") + F.col("__at").bitwiseAND((1 << 33) - 1) + 1) \
+        .drop("__part", "__at", "__offset")
 
 
 def zero_streaks(df: DataFrame, key: str, order: list, is_zero: str, block: str,
