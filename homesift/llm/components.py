@@ -1,0 +1,37 @@
+"""Connected components of a link table, by rounds of joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from homesift.session import materialize
+
+
+def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
+    """Link each node's neighbours (the larger or the smaller ones) to the smallest node around it."""
+    ends = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger_only \
+        else links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = ends.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    moved = ends.join(least, "a")
+    moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")) if larger_only \
+        else moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
+    return moved.where("a <> b").distinct()
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest node that each linked node can reach: ``node``, ``component``.
+
+    ``links`` has the columns ``a`` and ``b``, in any direction and number.
+    Each round links nodes to smaller ones; the rounds end when every node is
+    linked to the smallest of its component alone. Every round is written to the
+    shared folder, so lost executors don't undo earlier ones.
+    """
+    state, before = materialize(links.select("a", "b").where("a <> b").distinct(), "links"), None
+    while True:
+        state = materialize(_to_smallest(_to_smallest(state, larger_only=True), larger_only=False), "links")
+        now = tuple(state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if now == before:
+            return state.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")) \
+                .union(state.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before = now
