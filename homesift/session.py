@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job expects: times are read and printed in UTC,
@@ -46,14 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and stream checkpoints.
 
     It is the folder named by ``spark.checkpoint.dir``; every executor must be
-    able to reach it. Jobs never fall back to a machine-local folder.
+    able to reach it. Where none is named, a local session gets a new folder of
+    its own, as all its tasks share one disk; on a cluster that is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="homesift-")
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -63,7 +68,6 @@ def materialize(df, name: str):
     Used to cut a long lineage that several later steps read: the result is
     computed once, survives lost executors, and is never a machine-local path.
     """
-    import uuid
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/work/{name}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
