@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +19,42 @@ def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     moved = ends.join(least, "a")
     moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")) if larger_only \
         else moved.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
-    return moved.where("a <> b").distinct()
+    return moved.where("a <> b")
+
+
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link each node of one partition's links to the smallest that they reach."""
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while (up := above.get(node, node)) != node:
+            above[node] = above.get(up, up)
+            node = up
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+            low, high = sorted((top(a), top(b)))
+            above[high] = low
+    nodes = [node for node in above if top(node) != node]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(map(top, nodes), pa.int64())], ["a", "b"])
 
 
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: ``node``, ``component``.
 
     ``links`` has the columns ``a`` and ``b``, in any direction and number.
-    Each round links nodes to smaller ones; the rounds end when every node is
-    linked to the smallest of its component alone. Every round is written to the
-    shared folder, so lost executors don't undo earlier ones.
+    Each round links nodes to smaller ones, first within a partition and then
+    across all; the rounds end when every node is linked to the smallest of its
+    component alone. Every round is written to the shared folder, so lost
+    executors don't undo earlier ones.
     """
-    state, before = materialize(links.select("a", "b").where("a <> b").distinct(), "links"), None
+    tasks = links.sparkSession.sparkContext.defaultParallelism
+    state, before = links.select("a", "b").where("a <> b"), None
     while True:
-        state = materialize(_to_smallest(_to_smallest(state, larger_only=True), larger_only=False), "links")
+        state = state.coalesce(tasks).mapInArrow(_forest, "a long, b long")
+        state = _to_smallest(_to_smallest(state, larger_only=True), larger_only=False).distinct()
+        state = materialize(state.coalesce(tasks), "links")
         now = tuple(state.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before:
             return state.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")) \

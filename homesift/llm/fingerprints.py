@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesift.llm.texts import SpanHashes, clean, documents, joined, word_spans
+from homesift.llm.texts import SpanHashes, clean, distinct, documents, joined, word_spans
 
 LEAF_WORDS = 4  # on average; a power of two
 SECTION_PARAGRAPHS = 8  # on average; a power of two
@@ -50,7 +50,7 @@ def hash_trees(texts: list[bytes]) -> Trees:
     hashes = SpanHashes(data)
     line_ends = np.flatnonzero(data == 10) + 1  # the gap after each text ends its last line
     cut = word_ends[hashes.of(word_starts, word_ends) % np.uint64(LEAF_WORDS) == 0]
-    ends = np.unique(np.concatenate([cut, line_ends]))
+    ends = distinct(np.concatenate([cut, line_ends]))
     leaves = hashes.of(np.concatenate([[0], ends[:-1]]), ends)
     zero = np.zeros(1, np.int64)
     paragraph_of = np.concatenate([zero, np.searchsorted(ends, line_ends) + 1])
@@ -78,7 +78,7 @@ def likeness(a: Trees, b: Trees) -> np.ndarray:
     """For each pair of documents in the same place, the share of leaves that both have (1 for equal roots)."""
     def keyed(trees: Trees) -> np.ndarray:
         doc = np.repeat(np.arange(len(trees.roots), dtype=np.uint64), np.diff(trees.leaves_of))
-        return np.unique(doc << np.uint64(LEAF_BITS) | trees.leaves & np.uint64((1 << 4 * LEAF_BITS // 4) - 1))
+        return distinct(doc << np.uint64(LEAF_BITS) | trees.leaves & np.uint64((1 << 4 * LEAF_BITS // 4) - 1))
 
     n, ka, kb = len(a.roots), keyed(a), keyed(b)
     count = lambda keys: np.bincount((keys >> np.uint64(LEAF_BITS)).astype(np.int64), minlength=n)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homesift.llm.components import components
-from homesift.llm.texts import LOWER, SpanHashes, clean, documents, joined, mix, word_spans
+from homesift.llm.texts import LOWER, SpanHashes, clean, distinct, documents, joined, mix, word_spans
 from homesift.session import materialize
 
 SHINGLE_WORDS = 5
@@ -28,6 +28,7 @@ PERCENT = 80
 TREES = 20
 DEPTH = 8  # minimum hashes in a signature
 SHARED = 3  # that two documents must share to be compared
+BROADCAST_IDS = 4_000_000  # about 60 MB; more ids are joined by a shuffle
 _SEEDS = np.random.default_rng(11).integers(1, 2**32, (2, TREES * DEPTH), dtype=np.uint32) | np.uint32(1)
 
 
@@ -58,7 +59,7 @@ def _signed(size: int):
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found, at = shingles(rows["text"].tolist(), size)
-            sets = [np.unique(found[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+            sets = [distinct(found[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
             full = [k for k, s in enumerate(sets) if len(s)]
             keys: list[list[bytes] | None] = [None] * len(sets)
             same = [None] * len(sets)
@@ -146,17 +147,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     alike = materialize(alike, "alike")
     trees = alike.select("node", "n_shingles", F.col("node").alias("component"), F.posexplode("keys").alias("tree", "key"))
     tried = links = sets = labels = None
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
     while True:
         pairs = _proposed(trees, percent)
-        pairs = materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "tried")
+        pairs = materialize((pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).coalesce(tasks), "tried")
         if sets is None:
             near = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            sets = materialize(docs.join(near, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "node long, shingles array<long>"), "sets")
+            near = materialize(near.coalesce(tasks), "near")
+            wanted = F.broadcast(near) if near.count() <= BROADCAST_IDS else near
+            sets = materialize(docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "node long, shingles array<long>"), "sets")
             trees = trees.join(near.withColumnRenamed("doc_id", "node"), "node", "left_semi").drop("component")
             trees = materialize(trees, "trees")
         both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         common = F.size(F.array_intersect("x", "y"))
-        confirmed = materialize(both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
+        confirmed = materialize(both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").coalesce(tasks), "links")
         if confirmed.isEmpty():
             break
         tried = pairs if tried is None else tried.union(pairs)
@@ -175,7 +179,7 @@ def _sets(size: int):
         for rows in batches:
             found, at = shingles(rows["text"].tolist(), size)
             yield pd.DataFrame({"node": rows["doc_id"], "shingles": [
-                np.unique(found[a:b]).view(np.int64) for a, b in zip(at[:-1], at[1:], strict=True)]})
+                distinct(found[a:b]).view(np.int64) for a, b in zip(at[:-1], at[1:], strict=True)]})
 
     return listed
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from homesift.sources.tables import read_table
 
-BATCH_ROWS = 256
+BATCH_ROWS = 128
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be undone modulo 2**64
 
 
@@ -64,6 +64,12 @@ def mix(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(29))
 
 
+def distinct(x: np.ndarray) -> np.ndarray:
+    """The distinct numbers, ascending; by sorting, which is faster here than by hashing."""
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])] if len(x) else x
+
+
 class SpanHashes:
     """Hashes of spans of one byte array; equal bytes give equal hashes, wherever they stand."""
 
