@@ -16,7 +16,7 @@ import numpy as np
 _PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # A space inside a run of white space that goes on or ends the text belongs to the run.
 _INSIDE_RUN = re.compile(r"\s \s|\s \Z")
-KEPT_PIECES = 400_000
+KEPT_PIECES = 1_000_000
 
 
 class PieceIds(dict):
@@ -25,14 +25,21 @@ class PieceIds(dict):
     def __init__(self, tokenizer, before: str):
         super().__init__()
         self.tokenizer, self.before = tokenizer, before
+        self.marks = {mark: self.encoded(mark) for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= KEPT_PIECES:  # bounds the memory; frequent pieces are back at once
             self.clear()
-        ids = self.tokenizer.encode(self.before + piece, add_special_tokens=False).ids
-        self[piece] = found = np.array(ids, "<u4").tobytes()
+        if piece[-1:] in self.marks and piece[-2:-1].isalpha():  # tokens never span a letter and a mark
+            found = self[piece[:-1]] + self.marks[piece[-1]]
+        else:
+            found = self.encoded(self.before + piece)
+        self[piece] = found
         return found
 
+    def encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
 
 class TextEncoder:
     """Encodes texts with the tokenizer in ``path``; equal to encoding each whole text at once."""
