@@ -30,7 +30,7 @@ class PieceIds(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= KEPT_PIECES:  # bounds the memory; frequent pieces are back at once
             self.clear()
-        if piece[-1:] in self.marks and piece[-2:-1].isalpha():  # tokens never span a letter and a mark
+        if piece[-1:] in self.marks and piece[-2:-1].lower().isalpha():  # tokens never span a letter and a mark
             found = self[piece[:-1]] + self.marks[piece[-1]]
         else:
             found = self.encoded(self.before + piece)

@@ -21,7 +21,7 @@ from homesift.sources.tables import read_table
 
 RUNS = (4, 6, 8)
 BITS = 20  # of a feature's number
-SAMPLE = 2000  # labelled documents of either kind
+SAMPLE = 1500  # labelled documents of either kind
 THRESHOLD = 0.7
 
 
@@ -45,19 +45,21 @@ class Classifier:
     bias: float
 
     @classmethod
-    def fit(cls, toxic: np.ndarray, texts: np.ndarray, features: np.ndarray, steps: int = 300) -> Classifier:
-        """``texts`` and ``features`` are parallel: which text (a place in ``toxic``) has which feature."""
+    def fit(cls, toxic: np.ndarray, features: list[np.ndarray], steps: int = 300) -> Classifier:
+        """``toxic`` has 0 or 1 for each text, ``features`` the numbers of its distinct features."""
         size, share = 1 << BITS, (toxic.sum() + 1) / (len(toxic) + 2)
-        bad = np.bincount(features, toxic[texts], size)
-        count = np.bincount(features, minlength=size)
+        good, bad = np.zeros(size), np.zeros(size)
+        for is_toxic, own in zip(toxic, features, strict=True):
+            (bad if is_toxic else good)[own] += 1
+        count = good + bad
         surprise = (bad - count * share) / np.sqrt(count * share * (1 - share) + 1e-9)
         chosen = np.flatnonzero((count >= 4) & (np.abs(surprise) > 4))
-        good = count - bad
         ratio = np.log((bad + 1) / (bad.sum() + 1)) - np.log((good + 1) / (good.sum() + 1))
         place = np.full(size, -1, np.int32)
         place[chosen] = np.arange(len(chosen))
-        used = place[features] >= 0
-        texts, columns = texts[used], place[features[used]]
+        used = [columns[columns >= 0] for columns in (place[own] for own in features)]
+        texts = np.repeat(np.arange(len(toxic)), [len(columns) for columns in used])
+        columns = np.concatenate([*used, np.zeros(0, np.int32)])
         values = ratio[chosen][columns]
         weights, bias = np.zeros(len(chosen)), np.log(share / (1 - share))
         seen, seen_bias = np.full(len(chosen), 1e-8), 1e-8
@@ -133,9 +135,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
 
     # ``sample`` bounds both the broadcast ids and the rows that come back.
     rows = clean(docs).join(F.broadcast(some[0].union(some[1])), "doc_id").mapInPandas(featured, "toxic double, features binary").collect()
-    features = [np.frombuffer(row["features"], "<u4") for row in rows]
-    texts = np.repeat(np.arange(len(rows), dtype=np.int32), [len(f) for f in features])
-    classifier = Classifier.fit(np.array([row["toxic"] for row in rows], float), texts, np.concatenate([*features, np.zeros(0, "<u4")]))
+    classifier = Classifier.fit(np.array([row["toxic"] for row in rows], float), [np.frombuffer(row["features"], "<u4") for row in rows])
     # The sample has more toxic texts than the labels as a whole.
     classifier.bias += np.log((bad + 1) / (good + 1)) - np.log((min(bad, sample) + 1) / (min(good, sample) + 1))
     return classifier
