@@ -79,29 +79,24 @@ FROM stored_listings
 
 # ------------------------------------------------------------------ validation
 
-# Field checks in field order: (field, failure condition, message).
+# Field checks in field order: (field, failure condition, what is wrong).
 LISTING_CHECKS = (
-    ("price_inr", "price_inr IS NOT NULL AND NOT (price_inr > 0 AND NOT isnan(price_inr))",
-     "'must be > 0, got ' || CAST(price_inr AS STRING)"),
-    ("area_sqft", "area_sqft IS NOT NULL AND NOT (area_sqft > 0 AND NOT isnan(area_sqft))",
-     "'must be > 0, got ' || CAST(area_sqft AS STRING)"),
-    ("bhk", "bhk IS NOT NULL AND NOT (bhk BETWEEN 0 AND 10)",
-     "'must be between 0 and 10, got ' || CAST(bhk AS STRING)"),
-    ("title", "title IS NULL OR {strip_title} = ''", "'must be a non-empty string'"),
-    ("url", "url IS NOT NULL AND {scheme} NOT IN ('http', 'https')",
-     "'must be HTTP/HTTPS, got ' || {scheme_text}"),
+    ("price_inr", "NOT price_inr > 0 OR isnan(price_inr)", "price_inr || ' is no price'"),
+    ("area_sqft", "NOT area_sqft > 0 OR isnan(area_sqft)", "area_sqft || ' is no area'"),
+    ("bhk", "bhk NOT BETWEEN 0 AND 10", "bhk || ' bedrooms are out of range'"),
+    ("title", "coalesce({title}, '') = ''", "'missing'"),
+    ("url", "{scheme} NOT IN ('http', 'https')", "'no web address'"),
 )
 
 
 def validation_columns() -> tuple[str, str]:
     """(failed_fields, reason) SQL over the listing columns."""
     from homesift.functions.text import py_strip
-    fmt = {"strip_title": py_strip("title"), "scheme": url_scheme("url"),
-           "scheme_text": f"coalesce(nullif({url_scheme('url')}, ''), 'no scheme')"}
+    fmt = {"title": py_strip("title"), "scheme": url_scheme("url")}
     failed = "array_compact(array(" + ", ".join(
         f"CASE WHEN {cond.format(**fmt)} THEN {lit(name)} END" for name, cond, _ in LISTING_CHECKS) + "))"
     reasons = "array_compact(array(" + ", ".join(
-        f"CASE WHEN {cond.format(**fmt)} THEN {lit(name + ': ')} || {msg.format(**fmt)} END"
+        f"CASE WHEN {cond.format(**fmt)} THEN {lit(name + ': ')} || {msg} END"
         for name, cond, msg in LISTING_CHECKS) + "))"
     return failed, f"array_join({reasons}, '; ')"
 
@@ -123,9 +118,8 @@ def site_domains(sites: DataFrame) -> DataFrame:
 
 
 def domain_failures(listings: DataFrame, sites: DataFrame) -> DataFrame:
-    # portal_sites has one row per configured site: a small, fixed dimension.
     joined = listings.where("url IS NOT NULL").select("id", "source_site", "url").join(
-        F.broadcast(site_domains(sites)), F.col("source_site") == F.col("site_name"), "left")
+        site_domains(sites), F.col("source_site") == F.col("site_name"), "left")
     return joined.selectExpr("id", f"{url_authority('url')} AS url_domain", "expected") \
         .where("expected IS NOT NULL AND url_domain != '' AND url_domain != expected")
 
@@ -144,8 +138,6 @@ def filter_locality_allowlist(spark: SparkSession, tables_dir: str) -> DataFrame
     return allowlisted(stored(spark, tables_dir))
 
 
-FILTER_LOCALITY_ALLOWLIST_SQL = None
-
 # ------------------------------------------------------------------ personal data audit
 
 STORED_TEXT_COLUMNS = ("title", "locality", "seller_type")

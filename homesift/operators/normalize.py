@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from homesift.functions import cleaning as C
 from homesift.functions.json import Field, lit, q
 from homesift.functions.text import (
-    PII_TEXT_FIELDS, locality_allowed, names_area, py_strip, redact, url_authority, url_scheme)
+    PII_TEXT_FIELDS, locality_allowed, names_area, py_strip, redact, url_authority)
 from homesift.operators.cleaning import (
     absolute_url_expr, case_by_site, raw_object_records, portal_sites)
+from homesift.operators.listings import validation_columns
 from homesift.operators.records import RECORD_KEY, distinct_records, field, site_is
 
 SCHEMA_VERSION = "1.0"
@@ -208,8 +209,7 @@ def normalized_records(records: DataFrame, sites: DataFrame) -> DataFrame:
     parsed record ``v`` kept, for the redacted raw copy).
     """
     redacted = with_redacted(records)
-    # portal_sites has one row per configured site: a small, fixed dimension.
-    with_origin = redacted.join(F.broadcast(sites.select("site_name", "origin")), "site_name", "left")
+    with_origin = redacted.join(sites.select("site_name", "origin"), "site_name", "left")
     cols = mapping()
     type_errors = "array_compact(array(" + ", ".join(
         f"CASE WHEN NOT coalesce({ok}, true) THEN {lit(name)} END" for name, (_, ok) in cols.items()) + "))"
@@ -236,34 +236,12 @@ def raw_with_redaction(v: str = "v") -> str:
     return f"to_json(to_variant_object(transform_values(try_variant_get({v}, '$', 'map<string,variant>'), (k, x) -> {fix})))"
 
 
-# Field checks in field order: (field, failure condition, message).
-VALUE_CHECKS = {
-    "price_inr": ("price_inr IS NOT NULL AND NOT price_inr > 0", "'must be > 0, got ' || price_inr"),
-    "area_sqft": ("area_sqft IS NOT NULL AND NOT area_sqft > 0", "'must be > 0, got ' || area_sqft"),
-    "bhk": ("bhk IS NOT NULL AND NOT bhk BETWEEN 0 AND 10", "'must be between 0 and 10, got ' || bhk"),
-}
-
-
 def validation_reason() -> str:
-    """'field: message' entries in field order for type errors and failed rules."""
-    entries = []
-    for name in LISTING_FIELDS:
-        type_err = f"CASE WHEN array_contains(type_errors, {lit(name)}) THEN {lit(name + ': must be text')} END"
-        if name in VALUE_CHECKS:
-            cond, msg = VALUE_CHECKS[name]
-            entries.append(f"coalesce({type_err}, CASE WHEN {cond} THEN {lit(name + ': ')} || {msg} END)")
-        elif name == "title":
-            entries.append(f"coalesce({type_err}, CASE WHEN title IS NULL THEN 'title: must be text' "
-                           f"WHEN {py_strip('title')} = '' THEN 'title: must be a non-empty string' END)")
-        elif name == "url":
-            entries.append(f"coalesce({type_err}, CASE WHEN url IS NOT NULL AND {url_scheme('url')} "
-                           f"NOT IN ('http', 'https') THEN 'url: must be HTTP/HTTPS, got ' || "
-                           f"coalesce(nullif({url_scheme('url')}, ''), 'no scheme') END)")
-        elif name == "source_site":
-            entries.append(f"coalesce({type_err}, CASE WHEN source_site IS NULL THEN 'source_site: must be text' END)")
-        else:
-            entries.append(type_err)
-    return "nullif(array_join(array_compact(array(" + ", ".join(entries) + ")), '; '), '')"
+    """'field: what is wrong' for each field of the wrong type or against a listing rule, in field order."""
+    _, rules = validation_columns()
+    types = ", ".join(f"CASE WHEN array_contains(type_errors, {lit(n)}) OR ({lit(n)} = 'source_site' AND source_site IS NULL) "
+                      f"THEN {lit(n + ': not a text')} END" for n in LISTING_FIELDS)
+    return f"nullif(concat_ws('; ', array_compact(array({types})), nullif({rules}, '')), '')"
 
 
 def routed(normalized: DataFrame, sites: DataFrame) -> DataFrame:
@@ -273,11 +251,10 @@ def routed(normalized: DataFrame, sites: DataFrame) -> DataFrame:
     which runs only when every field passes.
     """
     domains = sites.selectExpr("site_name AS __site", f"nullif({url_authority('start_url')}, '') AS __domain")
-    # portal_sites has one row per configured site: a small, fixed dimension.
-    joined = normalized.join(F.broadcast(domains), F.col("source_site") == F.col("__site"), "left")
+    joined = normalized.join(domains, F.col("source_site") == F.col("__site"), "left")
     domain = (f"CASE WHEN url IS NOT NULL AND __domain IS NOT NULL AND {url_authority('url')} != '' "
-              f"AND {url_authority('url')} != __domain THEN 'url: domain ''' || {url_authority('url')} || "
-              f"''' does not match expected domain ''' || __domain || '''' END")
+              f"AND {url_authority('url')} != __domain THEN 'url: ''' || {url_authority('url')} || "
+              f"''' is not ''' || __domain || '''' END")
     reason = f"coalesce(gate_reason, {validation_reason()}, {domain})"
     return joined.selectExpr(*[c for c in normalized.columns], f"{reason} AS reason")
 

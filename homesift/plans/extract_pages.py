@@ -1,104 +1,58 @@
 """Fetched result pages to raw listing records, written as daily snapshots.
 
-Items are extracted per extractor kind, limited by each site's page and item
-limits, renamed by the site's field map, stamped with site and fetch time,
-and written as one snapshot per site and UTC day of the fetch.
+Items are extracted once and written, limited by each site's page and item
+limits, renamed by the site's field map, stamped with site and fetch time, and
+written as one snapshot per site and UTC day of the fetch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homesift.functions.json import json_path, lit
-from homesift.operators.extract import (
-    embedded_items, jsonld_items, limited, pages_with_sites, path_depth, walk_path)
+from homesift.functions.json import lit, vget
+from homesift.operators.extract import limited, page_items, walked
 from homesift.plans.site_fields import ITEM_FIELDS
-from homesift.session import shared_dir
+from homesift.session import materialize, shared_dir
 from homesift.sources.sinks import read_snapshot_json, write_snapshot_json
 from homesift.sources.tables import read_records_table, read_table
 
 
-def _record_map(site_fields: dict[str, str], dotted: bool) -> str:
-    pairs = []
-    for out, key in site_fields.items():
-        if dotted and "." in key:
-            value = f"`p_{out}`"
-        else:
-            value = f"try_variant_get(it, {lit(json_path(key))}, 'variant')"
-        if dotted:
-            # JSON-LD values that are typed objects are dropped to null.
-            value = (f"CASE WHEN startswith(schema_of_variant({value}), 'OBJECT') AND "
-                     f"try_variant_get({value}, '$[\"@type\"]', 'variant') IS NOT NULL "
-                     f"THEN parse_json('null') ELSE coalesce({value}, parse_json('null')) END")
-        else:
-            value = f"coalesce({value}, parse_json('null'))"
-        pairs += [lit(out), value]
-    return ", ".join(pairs)
-
-
-def iso(ts: str) -> str:
-    return (f"date_format({ts}, \"yyyy-MM-dd'T'HH:mm:ss.SSSSSS\") || '+00:00'")
-
+def _renamed(fields: dict[str, str]) -> str:
+    """SQL for a map of record fields to an item's values."""
+    return "map(" + ", ".join(f"{lit(name)}, {walked('it', lit(key)) if '.' in key else vget('it', key)}"
+                              for name, key in fields.items()) + ")"
 
-def page_records(pages_items: DataFrame, kind: str) -> DataFrame:
-    """Raw records (site_name, page_id, ordinal, fetched_at, record JSON) from extracted items."""
-    parts = []
-    for site, fields in ITEM_FIELDS.items():
-        rows = pages_items.where(F.col("site_name") == site)
-        dotted = kind == "jsonld"
-        if dotted:
-            for out, key in fields.items():
-                if "." in key:
-                    rows = walk_path(rows.withColumn("__p", F.lit(key)), "it", "__p", f"p_{out}",
-                                     len(key.split("."))).drop("__p")
-        base = (f"map('site_name', CAST(site_name AS VARIANT), 'scraped_at', "
-                f"CAST({iso('CAST(fetched_at AS TIMESTAMP)')} AS VARIANT), {_record_map(fields, dotted)})")
-        parts.append(rows.selectExpr("site_name", "page_id", "ordinal", "fetched_at",
-                                     f"to_json(to_variant_object({base})) AS record"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+def named_records(items: DataFrame) -> DataFrame:
+    """Add ``record``: the item as JSON text under the record's field names, with its site and fetch time.
 
-def extracted_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw records of every embedded and JSON-LD page, limited and positioned per site and day."""
-    return records_from_pages(read_records_table(spark, tables_dir, "fetched_pages"),
-                              read_table(spark, tables_dir, "portal_sites"))
+    Missing fields are null, and so are typed objects (only JSON-LD has them).
+    """
+    by_site = " ".join(f"WHEN {lit(site)} THEN {_renamed(fields)}" for site, fields in ITEM_FIELDS.items())
+    typed = vget("value", "@type")
+    return items.withColumn("fields", F.expr(f"CASE site_name {by_site} END")).withColumn("record", F.expr(f"""
+        to_json(to_variant_object(map_concat(
+            map('site_name', CAST(site_name AS VARIANT), 'scraped_at', CAST(
+                date_format(fetched_at, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") || '+00:00' AS VARIANT)),
+            transform_values(fields, (name, value) ->
+                IF(value IS NULL OR {typed} IS NOT NULL, parse_json('null'), value)))))"""))
 
 
 def records_from_pages(pages: DataFrame, sites: DataFrame) -> DataFrame:
     """``(site_name, snapshot_date, pos, record)`` for the items of ``pages`` within the site limits."""
-    from pyspark.sql import Window
-    depth = path_depth(sites)
-    emb = embedded_items(pages_with_sites(pages, sites, "embedded"), depth) \
-        .withColumn("it", F.expr("parse_json(item)")).withColumn("block_no", F.lit(0))
-    ld = jsonld_items(pages_with_sites(pages, sites, "jsonld"))
-    cols = ["page_id", "site_name", "fetched_at", "page_no", "block_no", "item_no", "it"]
-    items = emb.select(*cols).unionByName(ld.select(*cols))
-    w = Window.partitionBy("page_id").orderBy("block_no", "item_no")
-    items = items.withColumn("ordinal", (F.row_number().over(w) - 1).cast("int"))
-    kept = limited(items.drop("it"), sites).withColumnRenamed("item_no", "ordinal")
-    items = items.join(kept, ["page_id", "ordinal"], "left_semi")
-    # portal_sites has one row per configured site: a small, fixed dimension.
-    emb_records = page_records(items.join(F.broadcast(sites.where("extractor = 'embedded'").select("site_name")),
-                                          "site_name"), "embedded")
-    ld_records = page_records(items.join(F.broadcast(sites.where("extractor = 'jsonld'").select("site_name")),
-                                         "site_name"), "jsonld")
-    records = emb_records.unionByName(ld_records).withColumn(
-        "snapshot_date", F.to_date(F.col("fetched_at").cast("timestamp")))
-    pw = Window.partitionBy("site_name", "snapshot_date").orderBy("fetched_at", "page_id", "ordinal")
-    # Positions are numbered per site and day; a day's pages of one site are few.
-    return records.withColumn("pos", (F.row_number().over(pw) - 1).cast("long")) \
-        .select("site_name", "snapshot_date", "pos", "record")
+    items = materialize(page_items(pages, sites), "page-items")
+    return named_records(limited(items, pages.drop("html"), sites)).select(
+        "site_name", F.to_date("fetched_at").alias("snapshot_date"), "pos", "record")
 
 
 def extract_listing_pages(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Extract records from every fetched page, write daily snapshots and return what was written."""
-    import uuid
     root = out_root or f"{shared_dir(spark)}/snapshots/{uuid.uuid4().hex}"
-    records = extracted_records(spark, tables_dir)
+    records = records_from_pages(read_records_table(spark, tables_dir, "fetched_pages"),
+                                 read_table(spark, tables_dir, "portal_sites"))
     if not write_snapshot_json(records, root):
         return records.limit(0)
     return read_snapshot_json(spark, root)
