@@ -90,9 +90,10 @@ def repeats(docs: DataFrame, width: int) -> DataFrame:
     def opened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             found = []
-            for doc_id, text, runs in zip(rows["doc_id"], rows["text"], rows["runs"], strict=True):
+            for doc_id, text, start, n in zip(*(rows[c] for c in ("doc_id", "text", "start", "windows")), strict=True):
                 hashes = SpanHashes(np.frombuffer(text.encode(), np.uint8)).windows(width)
-                at = np.concatenate([np.arange(run["start"], min(run["start"] + run["windows"], len(hashes))) for run in runs])
+                at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)  # the windows of each run
+                at = at[at < len(hashes)]
                 found.append((doc_id, [hashes[at].view(np.int64), at]))
             if found:
                 yield _table(found, ["window", "start"])
@@ -109,7 +110,7 @@ def repeats(docs: DataFrame, width: int) -> DataFrame:
     # Spans that differ but share their sample may still share windows: look at the first span of each kind.
     runs = kinds.join(_comparable(kinds), ["core", "span"], "left_semi").groupBy(F.col("first.doc_id").alias("doc_id")) \
         .agg(F.collect_list(F.struct(F.col("first.start").alias("start"), "windows")).alias("runs"))
-    windows = materialize(docs.join(runs, "doc_id").mapInPandas(opened, "window long, start int, doc_id long"), "windows")
+    windows = materialize(docs.join(runs, "doc_id").select("doc_id", "text", "runs.start", "runs.windows").mapInPandas(opened, "window long, start int, doc_id long"), "windows")
     firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     single = windows.join(firsts, "window").where(place > F.col("first")).select("doc_id", "start", F.lit(1).alias("windows"))
     return whole.union(single)
@@ -131,18 +132,18 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             out = []
-            for doc_id, text, runs in zip(rows["doc_id"], rows["text"], rows["runs"], strict=True):
+            for doc_id, text, start, windows in zip(*(rows[c] for c in ("doc_id", "text", "start", "windows")), strict=True):
                 data = np.frombuffer(text.encode(), np.uint8)
-                change = np.zeros(len(data) + 1, np.int64)
-                for run in () if runs is None else runs:
-                    change[min(run["start"], len(data))] += 1
-                    change[min(run["start"] + run["windows"] + width - 1, len(data))] -= 1
-                gone = np.cumsum(change[:-1]) > 0
+                gone = np.zeros(len(data), bool)
+                if start is not None:
+                    begun, ended = (np.bincount(np.minimum(at, len(data)), minlength=len(data) + 1)
+                                    for at in (start, start + windows + width - 1))
+                    gone = np.cumsum(begun - ended)[:-1] > 0
                 edges = np.count_nonzero(np.diff(np.concatenate([[False], gone])) & gone) if len(data) else 0
                 out.append((doc_id, len(data), int(gone.sum()), int(edges), data[~gone].tobytes()))
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(found, "doc_id", "left").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return docs.join(found, "doc_id", "left").select("doc_id", "text", "runs.start", "runs.windows").mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def remove_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
