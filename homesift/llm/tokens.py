@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-
-import numpy as np
+from array import array
 
 # White space as the tokenizers see it: without the separators U+001C to U+001F.
 _PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -24,7 +23,10 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer, before: str):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.model = tokenizer, before, tokenizer.model
+        # How the model is shown a word of ASCII letters: what comes before it, and whether in lower case.
+        (shown, _), = tokenizer.pre_tokenizer.pre_tokenize_str(self.normal(before + "Word"))
+        self.mark, self.lowers = shown[:-4], shown.endswith("word")
         self.marks = {mark: self.encoded(mark) for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
@@ -32,13 +34,18 @@ class PieceIds(dict):
             self.clear()
         if piece[-1:] in self.marks and piece[-2:-1].lower().isalpha():  # tokens never span a letter and a mark
             found = self[piece[:-1]] + self.marks[piece[-1]]
+        elif piece.isascii() and piece.isalpha():  # one word for sure, so that it can go straight to the model
+            found = array("I", [t.id for t in self.model.tokenize(self.mark + (piece.lower() if self.lowers else piece))]).tobytes()
         else:
             found = self.encoded(self.before + piece)
         self[piece] = found
         return found
 
+    def normal(self, text: str) -> str:
+        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+
     def encoded(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 class TextEncoder:
