@@ -145,19 +145,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     alike = signed.where("same IS NOT NULL").groupBy("same").agg(
         F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n_shingles"))
     alike = materialize(alike, "alike")
-    trees = alike.select("node", "n_shingles", F.col("node").alias("component"), F.posexplode("keys").alias("tree", "key"))
+    nodes = alike.withColumn("component", F.col("node"))
     tried = links = sets = labels = None
     tasks = docs.sparkSession.sparkContext.defaultParallelism
     while True:
-        pairs = _proposed(trees, percent)
+        pairs = _proposed(nodes.select("node", "n_shingles", "component", F.posexplode("keys").alias("tree", "key")), percent)
         pairs = materialize((pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).coalesce(tasks), "tried")
         if sets is None:
             near = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
             near = materialize(near.coalesce(tasks), "near")
             wanted = F.broadcast(near) if near.count() <= BROADCAST_IDS else near
             sets = materialize(docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "node long, shingles array<long>"), "sets")
-            trees = trees.join(near.withColumnRenamed("doc_id", "node"), "node", "left_semi").drop("component")
-            trees = materialize(trees, "trees")
+            searched = materialize(alike.join(near.withColumnRenamed("doc_id", "node"), "node", "left_semi"), "searched")
         both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
         common = F.size(F.array_intersect("x", "y"))
         confirmed = materialize(both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").coalesce(tasks), "links")
@@ -166,7 +165,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         tried = pairs if tried is None else tried.union(pairs)
         links = confirmed if links is None else links.union(confirmed)
         labels = components(links)
-        trees = trees.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        nodes = searched.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = alike.select("same", "node")
     classes = classes.withColumn("component", F.col("node")) if labels is None else classes.join(labels, "node", "left")
     return signed.drop("keys").join(classes, "same", "left").select(
