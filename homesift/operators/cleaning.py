@@ -227,8 +227,7 @@ def source_url_expr() -> str:
 
 def absolute_urls(records: DataFrame, sites: DataFrame) -> DataFrame:
     rows = records.selectExpr(*RECORD_KEY, f"{source_url_expr()} AS raw_url").where("raw_url IS NOT NULL")
-    # portal_sites holds one row per configured site: a small, fixed dimension.
-    joined = rows.join(F.broadcast(sites.select("site_name", "origin")), "site_name", "left")
+    joined = rows.join(sites.select("site_name", "origin"), "site_name", "left")
     return distinct_records(joined.selectExpr(*RECORD_KEY, f"{absolute_url_expr('raw_url', 'origin')} AS url"))
 
 
