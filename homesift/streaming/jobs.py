@@ -95,12 +95,13 @@ def stream_yield_alerts(spark: SparkSession, tables_dir: str, root: str | None =
         checks = batch.select("site", "ts", "count", "logged_at").dropDuplicates(["site", "ts"])
         checks.write.mode("overwrite").parquet(f"{root}/checks/batch={batch_id}")
         landed = spark.read.parquet(f"{root}/checks/batch={batch_id}")
-        prior = latest_version(spark, f"{root}/history")
+        version = f"{batch_id:012d}"
+        prior = latest_version(spark, f"{root}/history", before=version)
         history = landed.select("site", "ts", "count")
         if prior:
             history = spark.read.parquet(prior).select("site", "ts", "count").unionByName(history)
         rolled = rolled_history(history, days=HISTORY_DAYS)
-        write_version(rolled, f"{root}/history", f"{batch_id:012d}", replace=True)
+        write_version(rolled, f"{root}/history", version, replace=True)
         judged = classify_checks(history.dropDuplicates(["site", "ts"])) \
             .join(landed.select("site", "ts"), ["site", "ts"], "left_semi")
         judged.write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
@@ -141,12 +142,10 @@ def stream_consolidate(spark: SparkSession, tables_dir: str, root: str | None =
         route_records(batch, sites).write.mode("overwrite").parquet(routed_path)
         routed = spark.read.parquet(routed_path)
         reject_rows(routed, run_time).write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
-        prior = latest_version(spark, f"{root}/listings")
-        stored = spark.read.parquet(prior) if prior else read_table(spark, tables_dir, "stored_listings")
         version = f"{batch_id:012d}"
-        if not prior or not prior.endswith(version):
-            write_version(merge_batch(stored, valid_batch(routed), run_time), f"{root}/listings", version,
-                          replace=True)
+        prior = latest_version(spark, f"{root}/listings", before=version)
+        stored = spark.read.parquet(prior) if prior else read_table(spark, tables_dir, "stored_listings")
+        write_version(merge_batch(stored, valid_batch(routed), run_time), f"{root}/listings", version, replace=True)
 
     run_stream(table_stream(spark, tables_dir, "raw_records"), handle, f"{root}/checkpoint")
     sites.unpersist()
@@ -167,7 +166,8 @@ def stream_extract_pages(spark: SparkSession, tables_dir: str, root: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records = records_from_pages(batch, sites)
-        prior = latest_version(spark, f"{root}/positions")
+        version = f"{batch_id:012d}"
+        prior = latest_version(spark, f"{root}/positions", before=version)
         if prior:
             offsets = spark.read.parquet(prior)
             records = records.join(offsets, ["site_name", "snapshot_date"], "left") \
@@ -180,9 +180,7 @@ def stream_extract_pages(spark: SparkSession, tables_dir: str, root: str | None
         if prior:
             counts = counts.unionByName(spark.read.parquet(prior)).groupBy("site_name", "snapshot_date") \
                 .agg(F.max("next_pos").alias("next_pos"))
-        version = f"{batch_id:012d}"
-        if not prior or not prior.endswith(version):
-            write_version(counts, f"{root}/positions", version, replace=True)
+        write_version(counts, f"{root}/positions", version, replace=True)
 
     run_stream(table_stream(spark, tables_dir, "fetched_pages"), handle, f"{root}/checkpoint")
     sites.unpersist()
