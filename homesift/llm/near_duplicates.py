@@ -6,6 +6,11 @@ it shares the longest prefix. So dense regions are searched to a greater depth
 than sparse ones, and no region yields more pairs than rows. Proposed pairs are
 confirmed on the full sets of shingles. Later rounds look past the neighbours
 that a document is already linked with, until no round finds a new link.
+
+That joins most documents, large groups above all, at little cost, but can miss
+links. An exact search then finds those left between groups: near duplicates
+must share one of the shingles that are rarest in the corpus, so documents are
+joined on these.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ PERCENT = 80
 TREES = 20
 DEPTH = 8  # minimum hashes in a signature
 SHARED = 3  # that two documents must share to be compared
+SAMPLE = 8  # one in so many documents is counted to tell common shingles
+HOT_ROWS = 1000  # documents of one shingle that are joined in one piece
 BROADCAST_IDS = 4_000_000  # about 60 MB; more ids are joined by a shuffle
 _SEEDS = np.random.default_rng(11).integers(1, 2**32, (2, TREES * DEPTH), dtype=np.uint32) | np.uint32(1)
 
@@ -126,6 +133,65 @@ def _proposed(trees: DataFrame, percent: int) -> DataFrame:
     return found.where("b IS NOT NULL").select("a", "b").union(across).distinct()
 
 
+def _rarest(size: int, percent: int, common: np.ndarray, counts: np.ndarray):
+    """The shingles that a near duplicate of at most the same size must share one of.
+
+    Shingles are ordered by their count in the corpus, then by hash. Any fixed
+    order gives all pairs; this one gives few others.
+    """
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found, at = shingles(rows["text"].tolist(), size)
+            sets = [distinct(found[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+            first = []
+            for own in sets:
+                if len(common):
+                    k = np.minimum(np.searchsorted(common, own), len(common) - 1)
+                    own = own[np.argsort(np.where(common[k] == own, counts[k], 0), kind="stable")]
+                first.append(own[:len(own) - -(-percent * len(own) // 100) + 1].view(np.int64))
+            yield pd.DataFrame({"node": rows["doc_id"], "n": [len(s) for s in sets], "first": first})
+
+    return listed
+
+
+def _between_groups(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of different components that can be near duplicates, by a join on their rarest shingles.
+
+    Of two near duplicates, the smaller one has a shared shingle among even
+    fewer of its own (``few``) than the larger one, since they agree in more of it.
+    """
+    docs = docs.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
+    least = max(4, sample.count() // 10_000)  # bounds the list, whatever the number of documents
+    common = sample.mapInPandas(_sets(size), "node long, shingles array<long>").select(F.explode("shingles").alias("shingle")) \
+        .groupBy("shingle").count().where(F.col("count") >= least).toArrow()
+    hashes = common["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    rarest = _rarest(size, percent, hashes[order], common["count"].to_numpy()[order])
+    rows = materialize(docs.mapInPandas(rarest, "node long, n long, first array<long>"), "rarest") \
+        .join(nodes.select("node", "component"), "node").select("node", "n", "component", F.posexplode("first").alias("place", "shingle"))
+    shared = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows")) \
+        .where("low < high").select("shingle", F.ceil(F.col("rows") / HOT_ROWS).cast("int").alias("pieces"))
+    rows = materialize(rows.join(shared, "shingle"), "shared")
+    few = F.col("n") - F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent)) + 1
+    x = rows.where(F.col("place") < few).withColumn("piece", F.pmod(F.xxhash64("node"), "pieces").cast("int")) \
+        .select("shingle", "piece", *(F.col(c).alias(f"{c}_x") for c in ("node", "n", "component", "place")))
+    y = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    # What two sets can have in common at most, given the places of one shared shingle in both.
+    most = F.least("place", "place_x") + F.least(F.col("n") - F.col("place"), F.col("n_x") - F.col("place_x"))
+    return x.join(y, ["shingle", "piece"]).where(
+        (F.col("component") != F.col("component_x")) & (F.struct("n_x", "node_x") < F.struct("n", "node"))
+        & (100 * F.col("n_x") >= percent * F.col("n")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("n_x")))) \
+        .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets agree."""
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The group of near duplicates that each document belongs to.
 
@@ -157,15 +223,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
             wanted = F.broadcast(near) if near.count() <= BROADCAST_IDS else near
             sets = materialize(docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "node long, shingles array<long>"), "sets")
             searched = materialize(alike.join(near.withColumnRenamed("doc_id", "node"), "node", "left_semi"), "searched")
-        both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-        common = F.size(F.array_intersect("x", "y"))
-        confirmed = materialize(both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b").coalesce(tasks), "links")
+        confirmed = materialize(_confirmed(pairs, sets, percent).coalesce(tasks), "links")
         if confirmed.isEmpty():
             break
         tried = pairs if tried is None else tried.union(pairs)
         links = confirmed if links is None else links.union(confirmed)
         labels = components(links)
         nodes = searched.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    nodes = alike.select("node").withColumn("component", F.col("node")) if labels is None else \
+        alike.select("node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    pairs = materialize(_between_groups(docs, nodes, shingle_words, percent), "left")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = materialize(docs.join(ends, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "node long, shingles array<long>"), "sets")
+    missed = materialize(_confirmed(pairs, sets, percent).coalesce(tasks), "links")
+    if not missed.isEmpty():
+        labels = components(missed if links is None else links.union(missed))
     classes = alike.select("same", "node")
     classes = classes.withColumn("component", F.col("node")) if labels is None else classes.join(labels, "node", "left")
     return signed.drop("keys").join(classes, "same", "left").select(

@@ -89,6 +89,14 @@ def test_near_duplicates_equal_comparing_all_pairs(docs):
         {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
 
 
+def test_near_duplicates_among_documents_that_share_most_of_their_text(spark):
+    # All share 200 words (likeness 0.77), and two at a time 6 more (likeness 0.81).
+    own = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    rows = [(k, f"{own('all', 200)} {own(f'pair{k // 2}', 6)} {own(f'one{k}', 23)}") for k in range(3000)]
+    found = by_id(near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)))
+    assert {k: r["component_id"] for k, r in found.items()} == {k: k - k % 2 for k in range(3000)}
+
+
 def test_repeated_text_equals_a_byte_by_byte_search(docs):
     seen, found = set(), by_id(repeated_text.without_repeats(docs))
     for doc_id, text in texts():
