@@ -156,6 +156,18 @@ def test_page_text_is_the_article():
     assert page_text.main_text("") == "" and page_text.main_text("<div id=sidebar>x</div><p>yes") == "yes"
 
 
+def test_page_text_keeps_the_article_whatever_its_surroundings_are_called():
+    article = "<article><header class='entry-header'><h1>Head</h1></header><p>some text</p>{}<p>more of it</p></article>"
+    whole = "Head some text more of it"
+    assert page_text.main_text(f"<div class='page sidebar'>{article.format('')}<div class=related><article>no</article></div></div>") == whole
+    assert page_text.main_text(f"<form>{article.format('')}</form>") == whole
+    assert page_text.main_text(article.format("<p class='share'>no")) == whole
+    assert page_text.main_text(article.format("<ul><li class='related'><p>no<li></ul>")) == whole
+    assert page_text.main_text(article.format("<p class='share'><button>no</button>no</p>")) == whole
+    assert page_text.main_text(article.format("<div><span class='ad'>no</div>")) == whole
+    assert page_text.main_text(f"<div class=promo><article>{'long text ' * 9}<p class=ad>no</article></div><p>no") == ("long text " * 9).strip()
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     rows = toxicity.score_toxicity(spark, os.path.join(data_dir, "sf0.01")).toPandas()
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "labels.parquet")).toPandas()
