@@ -1,10 +1,10 @@
-"""Find personal data: by format, and by the words that tend to come before it.
+"""Find personal data: by format, and by the words that tend to stand around it.
 
-Addresses and numbers of a known format are the seeds. The word before a seed is
-a pattern. A pattern is trusted if nearly everything that follows it, anywhere
-in the corpus, is known personal data; what else follows it is then taken for
-personal data too, and its values are looked up elsewhere to find more patterns.
-All of it is DataFrame functions.
+Addresses and numbers of a known format are the seeds. The words before and
+after a seed are patterns. A pattern is trusted if nearly all identifiers of
+like form that stand in it, anywhere in the corpus, are known data of one kind;
+the others are then taken for personal data too, and their values are looked up
+elsewhere to find more patterns. All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -23,24 +23,33 @@ FORMATS = {
     "card": r"[0-9][0-9\x01]++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+_GROUP = r"[+(]*+[0-9][0-9().-]*+(?![\w@])"
+#: A number in groups with single spaces between them, or a word with a digit or an at sign.
+IDENTIFIER = rf"(?<![^\s:=])(?:{_GROUP}(?: {_GROUP}){{1,19}}+|[^\s0-9@:=]*+[0-9@]\S*+)"
+LEAST_DIGITS = 7  # of an identifier without letters; shorter numbers say nothing about a person
 ROUNDS = 3
 TRUST = 0.8
-SUPPORT = 5  # distinct values that a pattern must precede
+SUPPORT = 5  # distinct values of one kind that must stand in a pattern
+SUPPORT_ALONE = 20  # the same for a pattern of one word, which may be any common word
 
 
-def places(text: Column, pattern: str) -> Column:
-    """All matches, leftmost first: ``start`` and ``end`` in characters, ``value`` and the text ``before`` it."""
+def places(text: Column, pattern: str, context: bool = False) -> Column:
+    """All matches, leftmost first: ``start`` and ``end`` in characters and ``value``.
+
+    With ``context``, also the text ``before`` each match and the text ``past``
+    the match before it; a last row without a value has the text past the last match.
+    """
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
+    none = F.array().cast(f"array<struct<start:int,end:int,value:string{',before:string,past:string' * context}>>")
+    around = lambda p: [F.substring(p["gap"], -60, 60).alias("before"), F.substring(p["gap"], 1, 60).alias("past")] if context else []
     placed = F.aggregate(
-        F.filter(pairs, lambda p: p["value"].isNotNull()), F.struct(F.lit(0).alias("upto"), none.alias("found")),
+        pairs if context else F.filter(pairs, lambda p: p["value"].isNotNull()), F.struct(F.lit(0).alias("upto"), none.alias("found")),
         lambda so_far, p: F.struct(
             (so_far["upto"] + F.length(p["gap"]) + F.length(p["value"])).alias("upto"),
             F.concat(so_far["found"], F.array(F.struct(
                 (so_far["upto"] + F.length(p["gap"])).alias("start"),
                 (so_far["upto"] + F.length(p["gap"]) + F.length(p["value"])).alias("end"),
-                p["value"].alias("value"), F.substring(p["gap"], -60, 60).alias("before")))).alias("found")),
+                p["value"].alias("value"), *around(p)))).alias("found")),
         lambda so_far: so_far["found"])
     return F.when(text.rlike(pattern), placed).otherwise(none)
 
@@ -75,33 +84,48 @@ def base_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def _learned(docs: DataFrame, marked: DataFrame) -> DataFrame | None:
+def _patterns(before: Column, past: Column) -> Column:
+    """One to three words before an identifier, two after it, and one on each side."""
+    words = lambda text: F.filter(F.split(F.lower(text), r"\s+"), lambda w: w != "")
+    left, right = words(before), words(past)
+    found = [F.when(F.size(left) >= k, F.concat(F.array_join(F.slice(left, -k, k), " "), F.lit(" _"))) for k in (1, 2, 3)]
+    found.append(F.when(F.size(right) >= 2, F.concat(F.lit("_ "), F.array_join(F.slice(right, 1, 2), " "))))
+    found.append(F.when((F.size(left) >= 1) & (F.size(right) >= 1), F.concat_ws(" _ ", F.array_join(F.slice(left, -1, 1), ""), F.get(right, F.lit(0)))))
+    return F.array_compact(F.array(*found))
+
+
+def _learned(marked: DataFrame) -> DataFrame | None:
     """Spans that trusted patterns add: ``row``, ``kind``, ``start``, ``end``; None if no pattern is trusted."""
-    followers = marked.select("row", "base", F.explode("near").alias("n")).select(
-        "row", "n.start", "n.end", F.lower("n.value").alias("value"),
-        F.lower(F.regexp_extract("n.before", r"(\S+)\s+$", 1)).alias("pattern"),
-        F.get(F.filter("base", lambda b: (b["start"] < F.col("n.end")) & (b["end"] > F.col("n.start"))), F.lit(0))["kind"].alias("kind"))
-    followers = materialize(followers.where("pattern <> ''"), "followers")
-    seeds = followers.where("kind IS NOT NULL")
-    known = seeds.groupBy("value").agg(F.min("kind").alias("known"))
+    near = F.transform("near", lambda n, i: F.struct(
+        n["start"].alias("start"), F.regexp_replace(n["value"], r"[^\p{L}\p{N}]+$", "").alias("value"),
+        n["before"].alias("before"), F.get("near", i + 1)["past"].alias("past")))
+    followers = marked.select("row", "base", F.explode(near).alias("n")).where("n.value <> ''").select(
+        "row", "base", "n.start", (F.col("n.start") + F.length("n.value")).alias("end"), F.lower("n.value").alias("value"),
+        F.col("n.value").rlike(r"\p{L}").alias("letters"), _patterns(F.col("n.before"), F.col("n.past")).alias("patterns"))
+    followers = materialize(
+        followers.where(F.col("letters") | (F.length(F.regexp_replace("value", "[^0-9]", "")) >= LEAST_DIGITS)).select(
+            "row", "start", "end", "value", "letters", "patterns",
+            F.get(F.filter("base", lambda b: (b["start"] < F.col("end")) & (b["end"] > F.col("start"))), F.lit(0))["kind"].alias("kind")), "followers")
+    known = followers.where("kind IS NOT NULL").groupBy("value").agg(F.min("kind").alias("known"))
+    placed = followers.select("row", "start", "end", "value", "letters", "kind", F.explode("patterns").alias("pattern"))
     trusted = None
     for _ in range(ROUNDS):
-        # Scores go from values to the patterns before them, and from trusted patterns to new values.
-        edges = followers.join(known, "value").groupBy("pattern").agg(
-            F.count("*").alias("hits"), F.countDistinct("value").alias("values"), F.mode("known", True).alias("as")).where(F.col("values") >= SUPPORT)
-        edges = materialize(edges, "patterns")
-        if edges.isEmpty():
-            return None
-        said = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("pattern")).join(edges.select("pattern"), "pattern").groupBy("pattern").count()
-        trusted = materialize(edges.join(said, "pattern").where(F.col("hits") >= TRUST * F.col("count")).select("pattern", "as"), "trusted")
+        # Scores go from values to the patterns around them, and from trusted patterns to new values.
+        scored = placed.groupBy("pattern", "letters", "value").agg(F.count("*").alias("n")).join(known, "value", "left") \
+            .groupBy("pattern", "letters", "known").agg(F.sum("n").alias("hits"), F.count("*").alias("values")) \
+            .groupBy("pattern", "letters").agg(
+                F.sum("hits").alias("all"), F.max(F.when(F.col("known").isNotNull(), F.struct("hits", "values", "known"))).alias("best"))
+        support = F.when(F.size(F.split("pattern", " ")) > 2, SUPPORT).otherwise(SUPPORT_ALONE)
+        trusted = materialize(scored.where((F.col("best.values") >= support) & (F.col("best.hits") >= TRUST * F.col("all")))
+                              .select("pattern", "letters", F.col("best.known").alias("as")), "trusted")
         if trusted.isEmpty():
             return None
-        new = followers.join(trusted, "pattern").join(known, "value", "left_anti").groupBy("value").agg(F.min("as").alias("known"))
+        new = placed.join(trusted, ["pattern", "letters"]).join(known, "value", "left_anti").groupBy("value").agg(F.min("as").alias("known"))
         new = materialize(new, "values")
         if new.isEmpty():
             break
         known = known.union(new)
-    return followers.where("kind IS NULL").join(trusted, "pattern").select("row", F.col("as").alias("kind"), "start", "end")
+    return placed.where("kind IS NULL").join(trusted, ["pattern", "letters"]).groupBy("row", "start", "end").agg(F.min("as").alias("kind"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -114,9 +138,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """
     docs = clean(docs)
     row = F.xxhash64("doc_id", "text").alias("row")  # equal rows have equal spans
-    found = docs.select("doc_id", row, F.array_sort(base_spans(F.col("text"))).alias("base"), places(F.col("text"), IDENTIFIER).alias("near"))
+    found = docs.select("doc_id", row, F.array_sort(base_spans(F.col("text"))).alias("base"), places(F.col("text"), IDENTIFIER, context=True).alias("near"))
     found = materialize(found, "spans")
-    added = _learned(docs, found.where("size(near) > 0").dropDuplicates(["row"]))
+    added = _learned(found.where("size(near) > 0").dropDuplicates(["row"]))
     found = found.drop("near")
     if added is None:
         return found.withColumn("spans", F.col("base"))

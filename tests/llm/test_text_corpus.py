@@ -140,6 +140,15 @@ def test_personal_data_by_format_and_by_context(spark):
     assert clean[101] == "call [PHONE] or [CARD], at 10.0.0.256 and [IP]" and clean[102] is None and len(clean) == len(rows)
 
 
+def test_personal_data_by_context_marks_whole_spaced_numbers(spark):
+    # Invented numbers.
+    rows = [(k, f"please call +1 (743) 555-{1000 + k} today, or call again") for k in range(40)]
+    rows += [(100, "please call 743 555 3824 today"), (101, "they call 3 times, about order 12345678 today")]
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert clean[7] == "please call [PHONE] today, or call again"
+    assert clean[100] == "please call [PHONE] today" and clean[101] == rows[-1][1]
+
+
 def test_shuffle_is_a_permutation_that_can_be_undone(docs):
     for n in (1, 2, 3, 10, 1000):
         there = sharding.permuted(np.arange(n), n)
