@@ -1,14 +1,13 @@
 """Remove passages that also stand earlier in the corpus, byte for byte.
 
 The suffixes of all texts are too many to sort: a suffix array takes several
-times the space of the text. As in induced sorting, only sampled suffixes are
-sorted, by Spark's external sorter, and the order of the others follows from
-them. A suffix is sampled where its first bytes hash lowest among the windows
+times the space of the text. Instead, passages are sampled and grouped by hash,
+and no suffix is sorted. A place is sampled where its first bytes hash lowest among the windows
 around it, so equal passages have their samples in equal places. A sample
 carries the span of text whose windows it stands for. Equal spans are settled as
 a whole: all but the first are repeated. Where spans differ but agree for long
 enough on one side of the sample, the windows of one span of each kind are
-sorted in a second level.
+grouped by hash in a second level.
 """
 
 from __future__ import annotations
