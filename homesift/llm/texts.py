@@ -45,7 +45,7 @@ def _codes() -> np.ndarray:
 _powers: list[np.ndarray] = []
 
 
-def _both_powers(n: int) -> list[np.ndarray]:
+def span_powers(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse, kept for the next batch."""
     if not _powers or len(_powers[0]) < n:
         size = max(n, 1 << 16) * 5 // 4
@@ -74,7 +74,7 @@ class SpanHashes:
     """Hashes of spans of one byte array; equal bytes give equal hashes, wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        power, self.undo = _both_powers(len(data) + 1)
+        power, self.undo = span_powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         with np.errstate(over="ignore"):
             np.cumsum(_codes()[data] * power[:len(data)], out=self.sums[1:])
