@@ -163,9 +163,10 @@ def stream_extract_pages(spark: SparkSession, tables_dir: str, root: str | None
     """
     root = job_root(spark, "extract_pages", root)
     sites = read_table(spark, tables_dir, "portal_sites").cache()
+    selectors = read_table(spark, tables_dir, "site_selectors")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        records = records_from_pages(batch, sites)
+        records = records_from_pages(batch, sites, selectors)
         version = f"{batch_id:012d}"
         prior = latest_version(spark, f"{root}/positions", before=version)
         if prior:
