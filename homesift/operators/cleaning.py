@@ -66,10 +66,13 @@ def clean_price_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_labels(raw_object_records(spark, tables_dir, ["price"]))
 
 
+def backfilled_price() -> str:
+    return f"coalesce({C.number_or_zero(field('price'))}, {C.price_from_text(field('description').str)})"
+
+
 def backfilled_prices(records: DataFrame) -> DataFrame:
-    price = f"coalesce({C.plain_number(field('price'))}, {C.price_from_text(field('description').str)})"
     return distinct_records(records.where(site_is("squareyards")).selectExpr(
-        *RECORD_KEY, f"{price} AS price_inr"))
+        *RECORD_KEY, f"{backfilled_price()} AS price_inr"))
 
 
 def backfill_price_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:

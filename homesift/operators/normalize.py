@@ -315,14 +315,14 @@ def route_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(out)
 
 
-def merge_keys(records: DataFrame) -> DataFrame:
-    """``(source_site, listing_key)`` per record; rows without a site or key are dropped."""
+def merge_keys(records: DataFrame, *others: str) -> DataFrame:
+    """``(source_site, listing_key)`` per record, null where it has none, and the ``others`` of its columns."""
     present, listing_id = _listing_id()
     site = f"CASE WHEN {field('site_name').kind} = 'string' AND {field('site_name').str} != '' " \
            f"THEN {field('site_name').str} END"
     key = (f"coalesce(nullif(CASE WHEN {present} THEN {listing_id} END, ''), "
            f"nullif({field('listing_url').text}, ''), nullif({field('url').text}, ''))")
-    return records.selectExpr(*RECORD_KEY, f"{site} AS source_site", f"{key} AS listing_key")
+    return records.selectExpr(*RECORD_KEY, *others, f"{site} AS source_site", f"{key} AS listing_key")
 
 
 def _listing_id():
