@@ -34,9 +34,10 @@ def with_global_row_number(df: DataFrame, order: list, name: str = "row_no") ->
 
 
 def zero_streaks(df: DataFrame, key: str, order: list, is_zero: str, block: str,
-                 name: str = "zero_streak", prior_name: str | None = None) -> DataFrame:
+                 name: str = "zero_streak", prior_name: str | None = None, resets: str | None = None) -> DataFrame:
     """Count consecutive rows with ``is_zero`` ending at each row, per ``key``.
 
+    Any other row starts the count again; with ``resets``, only rows that meet this do.
     ``prior_name`` adds the same count for the previous row of the key (0 for
     its first row). Rows are processed in blocks (``block`` is a column such as
     the day, ordered consistently with ``order``): a window runs within each
@@ -44,19 +45,20 @@ def zero_streaks(df: DataFrame, key: str, order: list, is_zero: str, block: str,
     no task ever holds more than one block of one key.
 
     With Z the running count of zero rows and L the value of Z at the key's
-    latest non-zero row, the streak is Z - L.
+    latest row that starts the count again, the streak is Z - L.
     """
     w = Window.partitionBy(key, block).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     z = F.when(F.expr(is_zero), 1).otherwise(0)
+    restart = F.expr(resets) if resets else F.col("__z") == 0
     rows = df.withColumn("__z", z) \
         .withColumn("__zin", F.sum("__z").over(upto)) \
-        .withColumn("__lin", F.max(F.when(F.col("__z") == 0, F.col("__zin"))).over(upto)) \
-        .withColumn("__lin_prev", F.max(F.when(F.col("__z") == 0, F.col("__zin"))).over(before))
+        .withColumn("__lin", F.max(F.when(restart, F.col("__zin"))).over(upto)) \
+        .withColumn("__lin_prev", F.max(F.when(restart, F.col("__zin"))).over(before))
     blocks = rows.groupBy(key, block).agg(
         F.sum("__z").alias("__bz"),
-        F.max(F.when(F.col("__z") == 0, F.col("__zin"))).alias("__bl"))
+        F.max(F.when(restart, F.col("__zin"))).alias("__bl"))
     bw = Window.partitionBy(key).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("__off", F.coalesce(F.sum("__bz").over(bw), F.lit(0))) \
         .withColumn("__prevl", F.coalesce(F.max(F.col("__off") + F.col("__bl")).over(bw), F.lit(0)))

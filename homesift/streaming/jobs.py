@@ -14,17 +14,20 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift.operators.merge import latest_version, merge_batch, route_records, summarize_run, \
     valid_batch, write_version
-from homesift.operators.monitor import HISTORY_DAYS, classify_checks, rolled_history, yields_per_site_day
+from homesift.operators.monitor import with_silent_days
 from homesift.plans.extract_pages import records_from_pages
 from homesift.plans.quarantine import reject_rows
 from homesift.session import shared_dir
 from homesift.sources.sinks import write_snapshot_json
 from homesift.sources.tables import read_table, table_path
+from homesift.streaming.alerts import latest_alerts, yield_alerts
+
+LATE_DAYS = 7  # that a record may arrive after its day's snapshot was taken
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,9 +45,9 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_batc
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
 
 
-def run_stream(stream: DataFrame, handle_batch, checkpoint: str, once: bool = True):
+def run_stream(stream: DataFrame, handle_batch, checkpoint: str, once: bool = True, mode: str = "append"):
     """Run ``handle_batch(batch_df, batch_id)`` over the stream; with ``once``, drain what is there and stop."""
-    writer = stream.writeStream.foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     query = writer.start()
     if once:
@@ -58,68 +61,47 @@ def job_root(spark: SparkSession, name: str, root: str | None) -> str:
 
 # ------------------------------------------------------------------ site yields
 
-def land_record_keys(spark: SparkSession, tables_dir: str, root: str) -> None:
-    """Stream raw record keys into ``root/keys`` (distinct within each batch)."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.select("site_name", "snapshot_date", "pos").dropDuplicates() \
-            .write.mode("overwrite").parquet(f"{root}/keys/batch={batch_id}")
-    run_stream(table_stream(spark, tables_dir, "raw_records"), handle, f"{root}/checkpoint")
+def daily_yields(records: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Records per site and event-time day of a record stream; copies count once.
 
+    Spark keeps the keys and counts of recent days as state. A record of a day
+    that ended more than ``late_days`` before the newest day of earlier batches
+    is too late: its day is closed, and it no longer counts.
+    """
+    day = F.col("snapshot_date").cast("timestamp")
+    return records.select("site_name", "pos", day.alias("day")).withWatermark("day", f"{late_days} days") \
+        .dropDuplicates(["site_name", "day", "pos"]).groupBy("site_name", F.window("day", "1 day")).count() \
+        .select("site_name", F.col("window.start").cast("date").alias("snapshot_date"), F.col("count").alias("records"))
 
-def stream_site_yields(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+
+def stream_site_yields(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Records per site and day counted from the raw record stream, 0 for silent sites.
 
-    The stream lands each batch's distinct record keys; copies that arrive in
-    different batches are removed when the landed keys are counted.
+    Each batch gives the new counts of the days it touched; the last one of a day counts.
     """
     root = job_root(spark, "site_yields", root)
-    land_record_keys(spark, tables_dir, root)
-    keys = spark.read.parquet(f"{root}/keys").drop("batch")
-    return yields_per_site_day(keys, read_table(spark, tables_dir, "portal_sites"))
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
 
-# ------------------------------------------------------------------ yield alerts
+    run_stream(daily_yields(table_stream(spark, tables_dir, "raw_records", files_per_batch)), handle, f"{root}/checkpoint", mode="update")
+    counts = spark.read.parquet(f"{root}/counts").groupBy("site_name", "snapshot_date").agg(F.max_by("records", "batch").alias("records"))
+    return with_silent_days(counts, read_table(spark, tables_dir, "portal_sites"))
 
-def stream_yield_alerts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Yield checks classified as they arrive, with per-source history kept as state.
 
-    Each batch (in ``logged_at`` order) lands its checks and rolls the per-site
-    history of the last 14 days, the state every new check is judged against;
-    the statuses emitted on arrival go to an alert log. The returned result
-    classifies every landed check in ``ts`` order, so checks that arrived late
-    are placed where they belong, and marks them ``late``.
-    """
+# ------------------------------------------------------------------ yield alerts
+
+def stream_yield_alerts(spark: SparkSession, tables_dir: str, root: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Yield checks classified as they arrive, with each site's history and streaks kept as state."""
     root = job_root(spark, "yield_alerts", root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checks = batch.select("site", "ts", "count", "logged_at").dropDuplicates(["site", "ts"])
-        checks.write.mode("overwrite").parquet(f"{root}/checks/batch={batch_id}")
-        landed = spark.read.parquet(f"{root}/checks/batch={batch_id}")
-        version = f"{batch_id:012d}"
-        prior = latest_version(spark, f"{root}/history", before=version)
-        history = landed.select("site", "ts", "count")
-        if prior:
-            history = spark.read.parquet(prior).select("site", "ts", "count").unionByName(history)
-        rolled = rolled_history(history, days=HISTORY_DAYS)
-        write_version(rolled, f"{root}/history", version, replace=True)
-        judged = classify_checks(history.dropDuplicates(["site", "ts"])) \
-            .join(landed.select("site", "ts"), ["site", "ts"], "left_semi")
-        judged.write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
-
-    stream = table_stream(spark, tables_dir, "yield_log")
-    run_stream(stream, handle, f"{root}/checkpoint")
-    landed = spark.read.parquet(f"{root}/checks").drop("batch")
-    return alerts_with_lateness(landed)
-
-
-def alerts_with_lateness(checks: DataFrame) -> DataFrame:
-    """Classify distinct checks in ``ts`` order and flag those logged after a later check."""
-    distinct = checks.dropDuplicates(["site", "ts"])
-    later = Window.partitionBy("site").orderBy(F.col("ts").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    flagged = distinct.withColumn("late", F.coalesce(F.min("logged_at").over(later) < F.col("logged_at"),
-                                                     F.lit(False)))
-    classified = classify_checks(flagged.select("site", "ts", "count", "late"))
-    return classified.join(flagged.select("site", "ts", "late"), ["site", "ts"])
+        batch.write.mode("overwrite").parquet(f"{root}/alerts/batch={batch_id}")
+
+    run_stream(yield_alerts(table_stream(spark, tables_dir, "yield_log", files_per_batch)), handle, f"{root}/checkpoint", mode="update")
+    return latest_alerts(spark.read.parquet(f"{root}/alerts"))
 
 
 # ------------------------------------------------------------------ consolidation

@@ -7,7 +7,7 @@ import pytest
 from homesift.streaming import jobs
 
 
-@pytest.mark.parametrize("job", [jobs.stream_extract_pages, jobs.stream_yield_alerts])
+@pytest.mark.parametrize("job", [jobs.stream_extract_pages, jobs.stream_yield_alerts, jobs.stream_site_yields])
 def test_repeated_batch(spark, data_dir, tmp_path, job):
     def run():
         return sorted(map(str, job(spark, f"{data_dir}/sf0.001", str(tmp_path)).collect()))
