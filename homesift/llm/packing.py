@@ -1,9 +1,11 @@
 """Pack tokenized documents into training sequences of a fixed capacity.
 
-Harmonic packing: a sequence of class k takes exactly k pieces of a k-th of the
-capacity. Documents are cut so that each piece has such a length (k a power of
-two), which leaves no room to pad. Every task fills its own sequences, so
-packing needs no shuffle and no count of the whole corpus.
+Harmonic packing: a document is of class k if k such documents fit into a
+sequence, but not k + 1. A sequence takes k documents of class k, and the start
+of one further document fills the room that they leave. The rest of that one goes
+on as a document of its own. So most documents stay whole and nothing is padded.
+Every task fills its own sequences, which needs no shuffle and no count of the
+whole corpus.
 """
 
 from __future__ import annotations
@@ -24,37 +26,70 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 _FIELDS = [part.split()[0] for part in PIECES.split(", ")]
 
 
-def cuts(n_tokens: int, capacity: int = CAPACITY) -> list[int]:
-    """Piece lengths of a document: full sequences, then shrinking shares of one."""
+Piece = tuple[int, int, int, int, bytes]  # doc_id, start, length, the document's length, its ids
+
+
+def shares(n_tokens: int, capacity: int = CAPACITY) -> list[int]:
+    """Lengths of sequences that hold so many tokens: full ones, then ever smaller powers of two."""
     full, rest = divmod(n_tokens, capacity)
     return [capacity] * full + [1 << b for b in reversed(range(capacity.bit_length())) if rest >> b & 1]
 
 
 class Sequences:
-    """Hands out sequences; a class's sequence is given out once it has all its pieces."""
+    """Fills sequences with documents; ``done`` has the pieces of full ones, with sequence and offset."""
 
     def __init__(self, first_id: int, capacity: int):
-        self.next_id, self.capacity, self.open = first_id, capacity, {}
-
-    def close(self, pieces: list[dict]) -> list[dict]:
-        for k, piece in enumerate(pieces):
-            piece |= {"sequence_id": self.next_id, "offset": k * piece["length"]}
+        self.next_id, self.capacity = first_id, capacity
+        self.classes: dict[int, list[Piece]] = {}
+        self.filling: list[Piece] = []  # a sequence with all documents of its class, and the room left in it
+        self.room = 0
+        self.done: list[tuple] = []
+
+    def close(self, pieces: list[Piece]) -> None:
+        offset = 0
+        for doc_id, start, length, doc_tokens, ids in pieces:
+            self.done.append((doc_id, start, length, ids[4 * start:4 * (start + length)], doc_tokens, self.next_id, offset))
+            offset += length
         self.next_id += 1
-        return pieces
 
-    def add(self, piece: dict) -> list[dict]:
-        waiting = self.open.setdefault(piece["length"], [])
-        waiting.append(piece)
-        if len(waiting) * piece["length"] < self.capacity:
-            return []
-        return self.close(self.open.pop(piece["length"]))
-
-    def rest(self) -> Iterator[dict]:
-        """The pieces of unfilled classes, in shorter sequences whose lengths are powers of two."""
-        for waiting in self.open.values():
-            for count in cuts(len(waiting), self.capacity):
-                yield from self.close(waiting[:count])
-                del waiting[:count]
+    def fill(self, piece: Piece) -> Piece | None:
+        """Put the start of a piece into the room that is left; gives the rest of it."""
+        doc_id, start, length, doc_tokens, ids = piece
+        taken = min(length, self.room)
+        self.filling.append((doc_id, start, taken, doc_tokens, ids))
+        self.room -= taken
+        if not self.room:
+            self.close(self.filling)
+            self.filling = []
+        return (doc_id, start + taken, length - taken, doc_tokens, ids) if taken < length else None
+
+    def add(self, doc_id: int, ids: bytes) -> None:
+        piece = (doc_id, 0, len(ids) // 4, len(ids) // 4, ids)
+        while piece:
+            if not self.room and piece[2] >= self.capacity:
+                self.room = self.capacity
+            if self.room:
+                piece = self.fill(piece)
+                continue
+            count = self.capacity // piece[2]
+            waiting = self.classes.setdefault(count, [])
+            waiting.append(piece)
+            if len(waiting) == count:
+                self.filling, self.room = self.classes.pop(count), self.capacity - sum(p[2] for p in waiting)
+                if not self.room:
+                    self.close(self.filling)
+                    self.filling = []
+            piece = None
+
+    def finish(self) -> None:
+        """Put what waits in unfilled sequences one after the other."""
+        left = [piece for waiting in (self.filling, *self.classes.values()) for piece in waiting]
+        rooms = iter(shares(sum(piece[2] for piece in left), self.capacity))
+        self.filling, self.room = [], 0
+        for piece in left:
+            while piece:
+                self.room = self.room or next(rooms)
+                piece = self.fill(piece)
 
 
 def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -71,19 +106,20 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).ids
         sequences = Sequences(TaskContext.get().partitionId() << 33, capacity)
-        table = lambda rows: pa.RecordBatch.from_pydict({name: [r[name] for r in rows] for name in _FIELDS}, schema)
         schema = pa.schema([(name, pa.binary() if name == "ids" else pa.int64()) for name in _FIELDS])
+
+        def table() -> pa.RecordBatch:
+            columns = zip(*sequences.done, strict=True) if sequences.done else [()] * len(schema)
+            found = pa.RecordBatch.from_arrays([pa.array(c, field.type) for c, field in zip(columns, schema, strict=True)], schema=schema)
+            sequences.done = []
+            return found
+
         for batch in batches:
-            done = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids, start = encode(text) + end, 0
-                for length in cuts(len(ids) // 4, capacity):
-                    piece = {"doc_id": doc_id, "start": start, "length": length, "doc_tokens": len(ids) // 4,
-                             "ids": ids[4 * start:4 * (start + length)]}
-                    done += sequences.add(piece)
-                    start += length
-            yield table(done)
-        yield table(list(sequences.rest()))
+                sequences.add(doc_id, encode(text) + end)
+            yield table()
+        sequences.finish()
+        yield table()
 
     return clean(docs).mapInArrow(packed, PIECES)
 

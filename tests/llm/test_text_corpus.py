@@ -73,6 +73,17 @@ def test_packing_covers_every_id_without_padding(docs):
         assert sequence.length.sum() in [1 << k for k in range(11)]
 
 
+def test_packing_keeps_most_documents_whole():
+    lengths = [random.choice([3, 40, 300, 700, 1000, 1024, 5000]) for _ in range(3000)]
+    sequences = packing.Sequences(0, 1024)
+    for k, length in enumerate(lengths):
+        sequences.add(k, bytes(4 * length))
+    sequences.finish()
+    pieces = [row[0] for row in sequences.done]
+    assert sum(row[2] for row in sequences.done) == sum(lengths)
+    assert len(pieces) < len(lengths) + 2 * (sequences.next_id + 1)
+
+
 def test_near_duplicates_equal_comparing_all_pairs(docs):
     sets = {}
     for doc_id, text in texts():
@@ -177,6 +188,13 @@ def test_page_text_keeps_the_article_whatever_its_surroundings_are_called():
     assert page_text.main_text(f"<div class=promo><article>{'long text ' * 9}<p class=ad>no</article></div><p>no") == ("long text " * 9).strip()
 
 
+def test_toxicity_is_the_same_in_any_company():
+    texts = [t or "" for t in TEXTS] + ["x", "damn", " damn"]
+    texts_at, features = toxicity._features(texts)
+    for k, text in enumerate(texts):
+        assert features[texts_at == k].tolist() == toxicity._features([text])[1].tolist(), repr(text)
+
+
 def test_toxicity_on_held_out_labels(spark, data_dir):
     rows = toxicity.score_toxicity(spark, os.path.join(data_dir, "sf0.01")).toPandas()
     labels = spark.read.parquet(os.path.join(data_dir, "sf0.01", "labels.parquet")).toPandas()
