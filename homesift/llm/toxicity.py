@@ -26,14 +26,20 @@ THRESHOLD = 0.7
 
 
 def _features(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct features, as the text's place in the batch and the feature's number."""
+    """Each text's distinct features, as the text's place in the batch and the feature's number.
+
+    Every text stands between spaces of its own, so its neighbours don't matter.
+    """
     gap = b" " * max(RUNS)
-    data, starts = joined([t.lower().encode() for t in texts], gap)
+    data, starts = joined([b" " + t.lower().encode() for t in texts], gap)
+    ends = starts[1:] - len(gap)
     hashes, found = SpanHashes(data), []
     for width in RUNS:
         numbers = (hashes.windows(width) >> np.uint64(64 - BITS)).astype(np.int64)
         at = np.arange(len(numbers)) if wanted is None else np.flatnonzero(wanted[numbers])
-        found.append((np.searchsorted(starts, at, "right") - 1 << BITS) | numbers[at])
+        text = np.searchsorted(starts, at, "right") - 1
+        inside = at < ends[text]  # the others begin behind their text and reach into the next
+        found.append((text[inside] << BITS) | numbers[at[inside]])
     keys = distinct(np.concatenate(found))
     return keys >> BITS, keys & (1 << BITS) - 1
 
