@@ -3,9 +3,8 @@
 An LSH forest proposes the pairs: documents are sorted by several signatures of
 minimum hashes, and in each order a document's neighbours are those with which
 it shares the longest prefix. So dense regions are searched to a greater depth
-than sparse ones, and no region yields more pairs than rows. Proposed pairs are
-confirmed on the full sets of shingles. Later rounds look past the neighbours
-that a document is already linked with, until no round finds a new link.
+than sparse ones, and no region yields more than a few pairs for each row. Those
+that a short sketch of both finds alike are confirmed on the full sets of shingles.
 
 That joins most documents, large groups above all, at little cost, but can miss
 links. An exact search then finds those left between groups: near duplicates
@@ -20,7 +19,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +28,14 @@ from homesift.session import materialize
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-TREES = 20
+TREES = 12
 DEPTH = 8  # minimum hashes in a signature
 SHARED = 3  # that two documents must share to be compared
+SKETCH = 64  # minimum hashes of which four bits are kept to compare neighbours by
+LIKENESS = 0.65  # of two sketches; true duplicates below it are left to the exact search
+PARTNERS = 8  # that a document is compared with in full; further links are left to the exact search too
 SAMPLE = 8  # one in so many documents is counted to tell common shingles
 HOT_ROWS = 1000  # documents of one shingle that are joined in one piece
-BROADCAST_IDS = 4_000_000  # about 60 MB; more ids are joined by a shuffle
 _SEEDS = np.random.default_rng(11).integers(1, 2**32, (2, TREES * DEPTH), dtype=np.uint32) | np.uint32(1)
 
 
@@ -69,68 +69,55 @@ def _signed(size: int):
             sets = [distinct(found[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
             full = [k for k, s in enumerate(sets) if len(s)]
             keys: list[list[bytes] | None] = [None] * len(sets)
-            same = [None] * len(sets)
+            same, sketch = [None] * len(sets), [None] * len(sets)
             if full:
                 short = (np.concatenate([sets[k] for k in full]) >> np.uint64(32)).astype(np.uint32)
                 begin = np.concatenate([[0], np.cumsum([len(sets[k]) for k in full])[:-1]])
                 least = np.stack([np.minimum.reduceat((short ^ x) * y, begin) for x, y in _SEEDS.T], axis=1)
                 signature = np.ascontiguousarray(mix(least.astype(np.uint64)).astype("<u2"))
-                for k, row in zip(full, signature, strict=True):
-                    keys[k] = [tree.tobytes() for tree in row.reshape(TREES, DEPTH)]
+                bits = (signature[:, :SKETCH] & 15).astype(np.uint8)
+                bits = bits[:, ::2] << 4 | bits[:, 1::2]
+                for k, row, own in zip(full, signature, bits, strict=True):
+                    keys[k] = [bytes([n]) + tree.tobytes() for n, tree in enumerate(row.reshape(TREES, DEPTH))]
+                    sketch[k] = own.tobytes()
                     same[k] = sets[k].sum(dtype=np.uint64).tobytes() + mix(sets[k]).sum(dtype=np.uint64).tobytes()
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets], "same": same, "keys": keys})
+            yield pd.DataFrame({"doc_id": rows["doc_id"], "n_shingles": [len(s) for s in sets], "same": same, "keys": keys, "sketch": sketch,
+                                "counts": [counted(own) for own in sets]})
 
     return signed
 
 
 def _neighbours(percent: int):
-    """Pairs of neighbours in a signature order that share enough of it and are of like size.
-
-    Each row is paired with the nearest row of another component on either
-    side. The first and last rows of the partition are given too, with ``b``
-    null, to be compared with those of the next partition.
-    """
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("part", pa.int64()), ("head", pa.binary())])
-    edge = lambda node, part, head: pa.RecordBatch.from_pydict({"a": [node], "b": [None], "part": [part], "head": [head]}, schema)
-
+    """Pairs of neighbours in a signature order that share enough of it, and are of like size and sketch."""
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        last_head, last, other = None, None, None  # other: the latest row of another component than the last row's
-        run: list[tuple[int, int]] = []  # the last row and those just before it of the same component
+        before = None  # the last two rows of the batch before
         for batch in batches:
-            pairs = []
-            for tree, key, *row, component in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                head = bytes([tree]) + key[:2 * SHARED]
-                if last_head is None:
-                    yield edge(row[0], 2 * part, head)
-                if head != last_head:
-                    other, run = None, []
-                elif component != last:
-                    pairs += [(*before, *row) for before in run]
-                    other, run = run[-1], []
-                elif other:
-                    pairs.append((*other, *row))
-                run.append(row)
-                last_head, last = head, component
-            near = {(min(a, b), max(a, b)) for a, m, b, n in pairs if 100 * min(m, n) >= percent * max(m, n)}
-            none = [None] * len(near)
-            yield pa.RecordBatch.from_pydict({"a": [a for a, _ in near], "b": [b for _, b in near], "part": none, "head": none}, schema)
-        if run:
-            yield edge(run[-1][0], 2 * part + 1, last_head)
+            rows = [np.frombuffer(b"".join(batch[name].to_pylist()), np.uint8).reshape(batch.num_rows, -1) for name in ("key", "sketch")]
+            rows += [batch[name].to_numpy() for name in ("node", "n_shingles")]
+            if before:
+                rows = [np.concatenate(both) for both in zip(before, rows, strict=True)]
+            before = [column[-2:] for column in rows]
+            found = []
+            for step in (1, 2):
+                (key, key2), (sketch, sketch2), (node, node2), (n, n2) = ((column[:-step], column[step:]) for column in rows)
+                near = (key[:, :1 + 2 * SHARED] == key2[:, :1 + 2 * SHARED]).all(axis=1) & (100 * np.minimum(n, n2) >= percent * np.maximum(n, n2))
+                differ = sketch[near] ^ sketch2[near]
+                equal = np.count_nonzero(differ & 15 == 0, axis=1) + np.count_nonzero(differ >> 4 == 0, axis=1)
+                found.append(np.stack([node[near], node2[near]])[:, equal >= LIKENESS * SKETCH])
+            a, b = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([np.minimum(a, b), np.maximum(a, b)], ["a", "b"])
 
     return paired
 
 
 def _proposed(trees: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of neighbours in all signature orders."""
+    """Each document with those of its neighbours that come before it and are such in most signature orders."""
     parts = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = materialize(
-        trees.select("tree", "key", "node", "n_shingles", "component").repartitionByRange(parts, "tree", "key", "node")
-        .sortWithinPartitions("tree", "key", "node").mapInArrow(_neighbours(percent), "a long, b long, part long, head binary"), "pairs")
-    order = Window.orderBy("part")  # two rows for each partition
-    across = found.where("b IS NULL").select("a", "head", F.lead("a").over(order).alias("b"), F.lead("head").over(order).alias("next")) \
-        .where("head = next AND a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return found.where("b IS NOT NULL").select("a", "b").union(across).distinct()
+    found = trees.repartitionByRange(parts, "key", "node").sortWithinPartitions("key", "node") \
+        .mapInArrow(_neighbours(percent), "a long, b long").groupBy("a", "b").count()
+    # At most two neighbours on either side in each order, so the lists are short.
+    most = F.slice(F.sort_array(F.collect_list(F.struct("count", "a")), asc=False), 1, PARTNERS)
+    return found.groupBy("b").agg(most.alias("most")).select(F.explode("most.a").alias("a"), "b")
 
 
 def _rarest(size: int, percent: int, common: np.ndarray, counts: np.ndarray):
@@ -160,7 +147,6 @@ def _between_groups(docs: DataFrame, nodes: DataFrame, size: int, percent: int)
     Of two near duplicates, the smaller one has a shared shingle among even
     fewer of its own (``few``) than the larger one, since they agree in more of it.
     """
-    docs = docs.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
     least = max(4, sample.count() // 10_000)  # bounds the list, whatever the number of documents
     common = sample.mapInPandas(_sets(size), "node long, shingles array<long>").select(F.explode("shingles").alias("shingle")) \
@@ -170,26 +156,67 @@ def _between_groups(docs: DataFrame, nodes: DataFrame, size: int, percent: int)
     rarest = _rarest(size, percent, hashes[order], common["count"].to_numpy()[order])
     rows = materialize(docs.mapInPandas(rarest, "node long, n long, first array<long>"), "rarest") \
         .join(nodes.select("node", "component"), "node").select("node", "n", "component", F.posexplode("first").alias("place", "shingle"))
-    shared = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows")) \
-        .where("low < high").select("shingle", F.ceil(F.col("rows") / HOT_ROWS).cast("int").alias("pieces"))
-    rows = materialize(rows.join(shared, "shingle"), "shared")
+    shared = materialize(rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows")) \
+        .where("low < high").select("shingle", F.ceil(F.col("rows") / HOT_ROWS).cast("int").alias("pieces")), "frequent")
+    # Only shingles that other groups have too can be common: ``earlier`` counts those before each.
+    earlier = F.row_number().over(Window.partitionBy("node").orderBy("place")) - 1
+    rows = materialize(rows.join(shared, "shingle").withColumn("earlier", earlier), "shared")
     few = F.col("n") - F.ceil(F.lit(2 * percent) * F.col("n") / (100 + percent)) + 1
     x = rows.where(F.col("place") < few).withColumn("piece", F.pmod(F.xxhash64("node"), "pieces").cast("int")) \
-        .select("shingle", "piece", *(F.col(c).alias(f"{c}_x") for c in ("node", "n", "component", "place")))
+        .select("shingle", "piece", *(F.col(c).alias(f"{c}_x") for c in ("node", "n", "component", "place", "earlier")))
     y = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     # What two sets can have in common at most, given the places of one shared shingle in both.
-    most = F.least("place", "place_x") + F.least(F.col("n") - F.col("place"), F.col("n_x") - F.col("place_x"))
-    return x.join(y, ["shingle", "piece"]).where(
+    most = F.least("earlier", "earlier_x") + F.least(F.col("n") - F.col("place"), F.col("n_x") - F.col("place_x"))
+    pairs = x.join(y, ["shingle", "piece"]).where(
         (F.col("component") != F.col("component_x")) & (F.struct("n_x", "node_x") < F.struct("n", "node"))
-        & (100 * F.col("n_x") >= percent * F.col("n")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("n_x")))) \
-        .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b")).distinct()
+        & (100 * F.col("n_x") >= percent * F.col("n")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("n_x"))))
+    # Before the first shared shingle they have nothing in common, as both are in the same order.
+    first = pairs.groupBy("node_x", "node", "n_x", "n").agg(F.min(F.struct("place_x", "place")).alias("first"))
+    behind = F.least(F.col("n") - F.col("first.place"), F.col("n_x") - F.col("first.place_x"))
+    return first.where((100 + percent) * behind >= percent * (F.col("n") + F.col("n_x"))) \
+        .select(F.least("node", "node_x").alias("a"), F.greatest("node", "node_x").alias("b"))
+
+
+def counted(own: np.ndarray) -> bytes:
+    """A set's shingles counted by the last bits of their hashes, in about as many counts as it has shingles."""
+    bits = (1 << len(own).bit_length()) - 1
+    return np.minimum(np.bincount((own & np.uint64(bits)).astype(np.int64), minlength=bits + 1), 255).astype(np.uint8).tobytes()
+
+
+def most_common(x: np.ndarray, y: np.ndarray) -> int:
+    """How many shingles two documents have in common at most, by their counts."""
+    while len(x) != len(y):  # the longer one is folded, as the last bits of a hash include those of fewer
+        x, y = sorted((x, y), key=len)
+        y = y[:len(y) // 2] + y[len(y) // 2:]
+    return int(np.minimum(x, y).sum())
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets agree."""
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+def _possible(percent: int):
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = []
+            for pair in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True):
+                x, y = (np.frombuffer(counts, np.uint8).astype(np.int64) for counts in pair)
+                near.append((100 + percent) * most_common(x, y) >= percent * int(x.sum() + y.sum()))
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    return kept
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, counts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full sets agree, written to the shared folder.
+
+    Sets are large, and each goes to all pairs that it is in. So pairs are first
+    tested with ``counts``, which are much smaller and never rule out a duplicate.
+    """
+    near = materialize(pairs.join(counts.toDF("a", "x"), "a").join(counts.toDF("b", "y"), "b").select("a", "b", "x", "y")
+                       .mapInArrow(_possible(percent), "a long, b long"), "possible")
+    # Written first, so that Spark knows its size before it moves any texts.
+    ends = materialize(near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ends")
+    sets = materialize(docs.join(ends, "doc_id", "left_semi").mapInPandas(_sets(size), "node long, shingles array<long>"), "sets")
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return materialize(near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+                       .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -206,41 +233,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     """
     docs = clean(docs)
     signed = materialize(docs.mapInPandas(
-        _signed(shingle_words), "doc_id long, n_shingles long, same binary, keys array<binary>"), "signed")
+        _signed(shingle_words), "doc_id long, n_shingles long, same binary, keys array<binary>, sketch binary, counts binary"), "signed")
     # Documents with equal sets are searched for as one.
-    alike = signed.where("same IS NOT NULL").groupBy("same").agg(
-        F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("n_shingles").alias("n_shingles"))
-    alike = materialize(alike, "alike")
-    nodes = alike.withColumn("component", F.col("node"))
-    tried = links = sets = labels = None
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    while True:
-        pairs = _proposed(nodes.select("node", "n_shingles", "component", F.posexplode("keys").alias("tree", "key")), percent)
-        pairs = materialize((pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).coalesce(tasks), "tried")
-        if sets is None:
-            near = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            near = materialize(near.coalesce(tasks), "near")
-            wanted = F.broadcast(near) if near.count() <= BROADCAST_IDS else near
-            sets = materialize(docs.join(wanted, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "node long, shingles array<long>"), "sets")
-            searched = materialize(alike.join(near.withColumnRenamed("doc_id", "node"), "node", "left_semi"), "searched")
-        confirmed = materialize(_confirmed(pairs, sets, percent).coalesce(tasks), "links")
-        if confirmed.isEmpty():
-            break
-        tried = pairs if tried is None else tried.union(pairs)
-        links = confirmed if links is None else links.union(confirmed)
-        labels = components(links)
-        nodes = searched.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    nodes = alike.select("node").withColumn("component", F.col("node")) if labels is None else \
-        alike.select("node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    pairs = materialize(_between_groups(docs, nodes, shingle_words, percent), "left")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.join(ends, "doc_id", "left_semi").mapInPandas(_sets(shingle_words), "node long, shingles array<long>"), "sets")
-    missed = materialize(_confirmed(pairs, sets, percent).coalesce(tasks), "links")
+    alike = materialize(signed.where("same IS NOT NULL").groupBy("same").agg(
+        F.min("doc_id").alias("node"), *[F.first(name).alias(name) for name in ("keys", "sketch", "n_shingles")]), "alike")
+    pairs = materialize(_proposed(alike.select("node", "n_shingles", "sketch", F.explode("keys").alias("key")), percent), "pairs")
+    counts = signed.select("doc_id", "counts")
+    links = _confirmed(pairs, docs, counts, shingle_words, percent)
+    labels = components(links)
+    nodes = alike.select("node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    missed = _confirmed(materialize(_between_groups(docs, nodes, shingle_words, percent), "left"), docs, counts, shingle_words, percent)
     if not missed.isEmpty():
-        labels = components(missed if links is None else links.union(missed))
-    classes = alike.select("same", "node")
-    classes = classes.withColumn("component", F.col("node")) if labels is None else classes.join(labels, "node", "left")
-    return signed.drop("keys").join(classes, "same", "left").select(
+        labels = components(links.union(missed))
+    classes = alike.select("same", "node").join(labels, "node", "left")
+    return signed.select("doc_id", "n_shingles", "same").join(classes, "same", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id")) \
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
 

@@ -100,6 +100,15 @@ def test_near_duplicates_equal_comparing_all_pairs(docs):
         {k: (len(sets[k]), group[k], group[k] == k) for k in sets}
 
 
+def test_counts_never_rule_out_what_is_common():
+    numbers = np.random.default_rng(3)
+    for n, m, both in [(1, 1, 1), (300, 310, 280), (127, 128, 120), (5000, 4100, 4000), (60, 50, 0)]:
+        shared = numbers.integers(0, 2**62, both)
+        x, y = (np.concatenate([shared, numbers.integers(0, 2**62, size - both)]) for size in (n, m))
+        counts = [np.bincount(own & (1 << size.bit_length()) - 1, minlength=1 << size.bit_length()) for own, size in ((x, n), (y, m))]
+        assert both <= near_duplicates.most_common(*counts) <= min(n, m)
+
+
 def test_near_duplicates_among_documents_that_share_most_of_their_text(spark):
     # All share 200 words (likeness 0.77), and two at a time 6 more (likeness 0.81).
     own = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
