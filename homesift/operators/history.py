@@ -125,3 +125,30 @@ def mark_stale_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored listings with their last day seen, and whether they are gone."""
     last = materialize(last_seen(merge_keys(raw_object_records(spark, tables_dir, KEY_FIELDS))), "last-seen")
     return staleness(read_table(spark, tables_dir, "stored_listings"), last, read_table(spark, tables_dir, "raw_records"))
+
+
+def median_days_online(stored: DataFrame, stale: DataFrame) -> DataFrame:
+    """Each locality's listings, how many are gone, and the median number of days that they stay.
+
+    ``stale`` is the result of ``staleness``. A listing still online has been there
+    for at least its days so far, so it counts among those that could have gone
+    until then, and no longer (the Kaplan-Meier estimate). The median is null where
+    fewer than half are estimated to have gone. Listings without a locality, or
+    last seen before they were scraped, are left out.
+    """
+    days = stored.select("id", "locality", F.to_date("scraped_at_utc").alias("from")).join(stale, "id") \
+        .select("locality", F.date_diff("last_seen", "from").alias("days"), (F.col("status") == "stale").cast("int").alias("gone")) \
+        .where("locality IS NOT NULL AND days >= 0")
+    # One row for each locality and number of days, however many listings there are.
+    counts = days.groupBy("locality", "days").agg(F.count("*").alias("n"), F.sum("gone").alias("gone"))
+    place = Window.partitionBy("locality")
+    stay = F.when(F.col("gone") < F.col("at_risk"), F.log1p(-F.col("gone") / F.col("at_risk"))).otherwise(float("-inf"))
+    staying = counts.withColumn("at_risk", F.sum("n").over(place.orderBy(F.desc("days")))) \
+        .withColumn("staying", F.round(F.exp(F.sum(stay).over(place.orderBy("days"))), 9))
+    return staying.groupBy("locality").agg(F.sum("n").alias("listings"), F.sum("gone").alias("gone"),
+                                           F.min(F.when(F.col("staying") <= 0.5, F.col("days"))).alias("median_days"))
+
+
+def measure_time_on_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long listings stay online in each locality, counting those still online."""
+    return median_days_online(read_table(spark, tables_dir, "stored_listings"), mark_stale_listings(spark, tables_dir))

@@ -5,7 +5,8 @@ import random
 import statistics
 from datetime import date, datetime
 
-from homesift.operators.history import PRICE_FIELDS, daily_prices, last_seen, locality_trends, price_changes, staleness
+from homesift.operators.history import (PRICE_FIELDS, daily_prices, last_seen, locality_trends, median_days_online, price_changes,
+                                        staleness)
 from homesift.operators.medians import group_medians
 from homesift.operators.records import object_records
 
@@ -62,3 +63,13 @@ def test_staleness_counts_runs_not_days(spark):
                                  "source_site string, listing_key string, snapshot_date date")
     found = {r.id: (r.missed_runs, r.status) for r in staleness(stored, last_seen(seen), raw).collect()}
     assert found == {k: (missed, "stale" if missed > 5 else "active") for k, (_, missed) in enumerate(listings.values())} | {99: (0, "active")}
+
+
+def test_time_on_market_counts_listings_still_online(spark):
+    # Days online and whether the listing is gone. In "b", 1/4 go after 2 days, and then half of the two left after 6.
+    stays = {"a": [(1, True), (3, True), (5, True), (9, True)], "b": [(2, True), (4, False), (6, True), (8, False)], "c": [(0, False), (7, False)], "d": [(0, True)], None: [(1, True)]}
+    rows = [(place, days, gone) for place, own in stays.items() for days, gone in own] + [("a", -1, True)]
+    stored = spark.createDataFrame([(k, place, datetime(2026, 10, 10, 23)) for k, (place, _, _) in enumerate(rows)], "id long, locality string, scraped_at_utc timestamp")
+    stale = spark.createDataFrame([(k, OCT(10 + days), "stale" if gone else "active") for k, (_, days, gone) in enumerate(rows)], "id long, last_seen date, status string")
+    found = sorted(map(tuple, median_days_online(stored, stale).collect()))
+    assert found == [("a", 4, 4, 3), ("b", 4, 2, 6), ("c", 2, 0, None), ("d", 1, 1, 0)]
