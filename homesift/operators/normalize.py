@@ -20,6 +20,8 @@ from homesift.operators.cleaning import (
     absolute_url_expr, case_by_site, raw_object_records, portal_sites)
 from homesift.operators.listings import validation_columns
 from homesift.operators.records import RECORD_KEY, distinct_records, field, site_is
+from homesift.session import materialize
+from homesift.sources.sinks import write_report
 
 SCHEMA_VERSION = "1.0"
 # Sites with their own field map; any other site uses the first map.
@@ -331,13 +333,11 @@ def _listing_id():
 
 
 def resolve_listing_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The merge key of every raw record; records without a site or key are dropped."""
-    keys = merge_keys(raw_object_records(spark, tables_dir, ["site_name", "url", "prop_id", "listing_url"]))
-    return distinct_records(keys.where("source_site IS NOT NULL AND listing_key IS NOT NULL"))
+    """The merge key of every raw record; records without a site or key are dropped.
 
-
-def dropped_key_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per site, the records dropped for lack of a site or key."""
-    keys = merge_keys(raw_object_records(spark, tables_dir, ["site_name", "url", "prop_id", "listing_url"]))
-    dropped = distinct_records(keys.where("source_site IS NULL OR listing_key IS NULL"))
-    return dropped.groupBy("site_name").agg(F.count(F.lit(1)).alias("dropped"))
+    How many were dropped goes to the reports, by site.
+    """
+    keys = materialize(distinct_records(merge_keys(raw_object_records(spark, tables_dir, ["site_name", "url", "prop_id", "listing_url"]))), "keys")
+    keyed = "source_site IS NOT NULL AND listing_key IS NOT NULL"
+    write_report(keys.groupBy("site_name").agg(F.count_if(~F.expr(keyed)).alias("dropped")), "records_without_key")
+    return keys.where(keyed)

@@ -10,6 +10,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from homesift.operators.merge import routed_batch
 from homesift.plans.quarantine import reject_rows
@@ -32,16 +33,13 @@ def sink_snapshot_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_snapshot_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each site's daily snapshots as CSV; return per written file folder its row count."""
-    from pyspark.sql import functions as F
+    """Write each site's daily snapshots as CSV; return the number of rows written for each."""
     root = _fresh(spark, "snapshots_csv")
-    records = read_table(spark, tables_dir, "raw_records")
-    written = write_snapshot_csv(records, root)
-    if not written:
-        return spark.createDataFrame([], "site_name string, snapshot_date date, rows bigint")
-    back = spark.read.option("header", True).option("basePath", root).csv(root)
-    return back.groupBy("site_name", F.col("snapshot_date").cast("date").alias("snapshot_date")) \
-        .agg(F.count(F.lit(1)).alias("rows"))
+    write_snapshot_csv(read_table(spark, tables_dir, "raw_records"), root)
+    # Headers differ from day to day, so only the first column is read, which is all that counting needs.
+    back = spark.read.schema("first string, site_name string, snapshot_date date, block long").option("basePath", root) \
+        .options(header=True, multiLine=True, escape='"').csv(root)
+    return back.groupBy("site_name", "snapshot_date").agg(F.count("*").alias("rows"))
 
 
 def sink_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
