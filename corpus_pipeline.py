@@ -2,6 +2,11 @@
 
 Every stage takes the documents that the one before it kept. The first four
 return them with all their columns; the last returns the packed pieces.
+
+Documents are told apart by ``doc_id``: rows that share one are kept or left out
+together, and rows without one are left out by the first stage. A null text counts
+as empty; it is never toxic, a duplicate or contaminated, and packs into the end
+token alone. Further columns are carried along, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from homesift.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out toxic documents; the classifier learns from the labels of the raw ones."""
-    return train(documents(spark, sf_dir), read_table(spark, sf_dir, "labels")).without_toxic(docs)
+    return train(documents(spark, sf_dir), read_table(spark, sf_dir, "labels")).without_toxic(docs.where("doc_id IS NOT NULL"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
