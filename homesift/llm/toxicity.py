@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homesift.llm.texts import SpanHashes, bounded_batches, clean, distinct, documents, joined
+from homesift.session import materialize
 from homesift.sources.tables import read_table
 
 RUNS = (4, 6, 8)
@@ -44,6 +45,13 @@ def _features(texts: list[str], wanted: np.ndarray | None = None) -> tuple[np.nd
     return keys >> BITS, keys & (1 << BITS) - 1
 
 
+def _telling(good: np.ndarray, bad: np.ndarray, share: float) -> np.ndarray:
+    """Which features stand in toxic texts clearly more or less often than their share of all texts."""
+    count = good + bad
+    surprise = (bad - count * share) / np.sqrt(count * share * (1 - share) + 1e-9)
+    return (count >= 4) & (np.abs(surprise) > 4)
+
+
 @dataclass
 class Classifier:
     features: np.ndarray
@@ -51,16 +59,19 @@ class Classifier:
     bias: float
 
     @classmethod
-    def fit(cls, toxic: np.ndarray, features: list[np.ndarray], steps: int = 300) -> Classifier:
-        """``toxic`` has 0 or 1 for each text, ``features`` the numbers of its distinct features."""
+    def fit(cls, toxic: np.ndarray, features: list[np.ndarray], totals: tuple[int, int] | None = None, steps: int = 300) -> Classifier:
+        """``toxic`` has 0 or 1 for each text, ``features`` the numbers of its distinct features.
+
+        Where ``features`` lacks those that tell nothing, ``totals`` says how many
+        features the other and the toxic texts have in all.
+        """
         size, share = 1 << BITS, (toxic.sum() + 1) / (len(toxic) + 2)
         good, bad = np.zeros(size), np.zeros(size)
         for is_toxic, own in zip(toxic, features, strict=True):
             (bad if is_toxic else good)[own] += 1
-        count = good + bad
-        surprise = (bad - count * share) / np.sqrt(count * share * (1 - share) + 1e-9)
-        chosen = np.flatnonzero((count >= 4) & (np.abs(surprise) > 4))
-        ratio = np.log((bad + 1) / (bad.sum() + 1)) - np.log((good + 1) / (good.sum() + 1))
+        chosen = np.flatnonzero(_telling(good, bad, share))
+        all_good, all_bad = totals or (good.sum(), bad.sum())
+        ratio = np.log((bad + 1) / (all_bad + 1)) - np.log((good + 1) / (all_good + 1))
         place = np.full(size, -1, np.int32)
         place[chosen] = np.arange(len(chosen))
         used = [columns[columns >= 0] for columns in (place[own] for own in features)]
@@ -139,9 +150,36 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Classifie
             yield pd.DataFrame({"toxic": rows["toxic"], "features": [
                 features[a:b].astype("<u4").tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]})
 
-    # ``sample`` bounds both the broadcast ids and the rows that come back.
-    rows = clean(docs).join(F.broadcast(some[0].union(some[1])), "doc_id").mapInPandas(featured, "toxic double, features binary").collect()
-    classifier = Classifier.fit(np.array([row["toxic"] for row in rows], float), [np.frombuffer(row["features"], "<u4") for row in rows])
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((2, 1 << BITS), np.int64)
+        for rows in batches:
+            for toxic, features in zip(rows["toxic"], rows["features"], strict=True):
+                counts[int(toxic), np.frombuffer(features, "<u4")] += 1
+        feature = np.flatnonzero(counts.any(axis=0))
+        yield pd.DataFrame({"feature": feature, "good": counts[0, feature], "bad": counts[1, feature]})
+
+    # ``sample`` bounds both the broadcast ids and the rows that are written.
+    texts = materialize(clean(docs).join(F.broadcast(some[0].union(some[1])), "doc_id").mapInPandas(featured, "toxic double, features binary"), "labelled")
+    n, toxic, *totals = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0)), *[
+        F.coalesce(F.sum(F.when(F.col("toxic") == kind, F.length("features") / 4)), F.lit(0.0)) for kind in (0, 1)]).first()
+    share = (toxic + 1) / (n + 2)
+
+    def telling(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.loc[_telling(rows["good"].to_numpy(), rows["bad"].to_numpy(), share), ["feature"]]
+
+    # Only features that tell something come back, which are few.
+    counts = texts.mapInPandas(counted, "feature long, good long, bad long").groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    wanted = np.zeros(1 << BITS, bool)
+    wanted[counts.mapInPandas(telling, "feature long").toPandas()["feature"].to_numpy(np.int64)] = True
+
+    def thinned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            found = [np.frombuffer(features, "<u4") for features in rows["features"]]
+            yield rows.assign(features=[features[wanted[features]].tobytes() for features in found])
+
+    rows = texts.mapInPandas(thinned, texts.schema).collect()
+    classifier = Classifier.fit(np.array([row["toxic"] for row in rows], float), [np.frombuffer(row["features"], "<u4") for row in rows], tuple(totals))
     # The sample has more toxic texts than the labels as a whole.
     classifier.bias += np.log((bad + 1) / (good + 1)) - np.log((min(bad, sample) + 1) / (min(good, sample) + 1))
     return classifier
